@@ -30,13 +30,18 @@ def sliding_starts(ms: str | Column, size_ms: int, slide_ms: int) -> Column:
     """Array of the starts of every sliding window that holds ``ms``.
 
     Starts are multiples of ``slide_ms``; a window ``[s, s + size)`` holds
-    ``ms`` when ``ms - size < s <= ms``.
+    ``ms`` when ``ms - size < s <= ms``. When the slide divides the size the
+    array has a fixed length and is built from plain arithmetic; otherwise
+    it is a sequence from the first start above ``ms - size``.
     """
     c = col_of(ms)
-    last = c - F.pmod(c, F.lit(slide_ms).cast("long"))
-    reach = ((size_ms + slide_ms - 1) // slide_ms - 1) * slide_ms
-    starts = F.sequence(last - F.lit(reach).cast("long"), last, F.lit(slide_ms).cast("long"))
-    return F.filter(starts, lambda s: s + F.lit(size_ms) > c)
+    slide = F.lit(slide_ms).cast("long")
+    last = c - F.pmod(c, slide)
+    if size_ms % slide_ms == 0:
+        return F.array(*[last - F.lit(k * slide_ms) for k in range(size_ms // slide_ms)])
+    low = c - F.lit(size_ms)
+    first = low - F.pmod(low, slide) + slide
+    return F.sequence(first, last, slide)
 
 
 def micros(ts: str | Column) -> Column:

@@ -110,6 +110,36 @@ def stream_click_ingest(spark: SparkSession, base: str) -> DataFrame:
     return ok.unionByName(bad)
 
 
+def stream_union_all(spark: SparkSession, base: str) -> DataFrame:
+    """The click table and clicks parsed from raw lines merged into one stream, duplicates kept.
+
+    Both inputs declare event time; the merged stream's watermark is the
+    minimum of the two, so its event-time progress follows the slower input.
+    """
+    job = job_folder(spark, "stream-union")
+    table = Replay(spark, tables.clicks(spark, base), "received_at", f"{job}/table")
+    raw = tables.raw_lines(spark, base).where(F.col("channel").isin(list(CLICK_LAYOUTS)))
+    lines = Replay(spark, raw, "received_at", f"{job}/lines")
+    out = f"{job}/out"
+
+    def start(ck):
+        a = table.stream().where(not_marker()).select("user", "url", "ts_ms")
+        b = (
+            parse_click_lines(lines.stream().where(not_marker()))
+            .where(F.col("status") == OK)
+            .select("user", "url", "ts_ms")
+        )
+        a = a.withColumn("event_ts", event_ts("ts_ms")).withWatermark("event_ts", DISORDER)
+        b = b.withColumn("event_ts", event_ts("ts_ms")).withWatermark("event_ts", DISORDER)
+        merged = a.unionByName(b).drop("event_ts")
+        return merged.writeStream.format("parquet").option("checkpointLocation", ck).trigger(
+            availableNow=True
+        ).start(out)
+
+    _restarted([table, lines], start, f"{job}/checkpoint", None)
+    return spark.read.schema("user string, url string, ts_ms bigint").parquet(out)
+
+
 def _url_clicks(replay: Replay) -> DataFrame:
     """URL clicks with event time and the disorder watermark; marker rows move the watermark, then go."""
     s = replay.stream().withColumn("event_ts", event_ts("ts_ms"))
@@ -434,3 +464,4 @@ STREAM_LOGIN_ALERTS_SQL = _patterns.LOGIN_FAIL_STATE_MACHINE_SQL
 STREAM_INTERVAL_JOIN_SQL = _joins.ORDER_CLICK_INTERVAL_JOIN_SQL
 STREAM_RUNNING_WORD_COUNT_SQL = _text.WORD_COUNT_BATCH_SQL
 STREAM_ACTION_RULE_MATCH_SQL = _joins.ACTION_RULE_MATCH_SQL
+STREAM_UNION_ALL_SQL = _ingest.UNION_ALL_SQL

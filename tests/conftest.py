@@ -4,11 +4,13 @@ import time
 
 import pytest
 
+from eventlens.session import build_session
+
+# Timestamps collected from Spark become naive datetimes in the process time
+# zone; UTC keeps them comparable with DuckDB's.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from eventlens.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""

@@ -75,3 +75,15 @@ def test_top_n_ties_and_short_windows(spark):
         (10000, 1, "c", 3), (10000, 2, "a", 2),
         (15000, 1, "c", 3),
     ]
+
+
+def test_sliding_when_slide_does_not_divide_size(spark):
+    times = list(range(-7000, 20000, 777))
+    df = spark.createDataFrame([("u", t) for t in times], "url string, ts_ms long")
+    got = sorted((r["window_start"], r["count"]) for r in W.window_count(df, "ts_ms", ["url"], 10000, 3000).collect())
+    want = {}
+    for t in times:
+        for s in range(-30000, 30000, 3000):
+            if s <= t < s + 10000:
+                want[s] = want.get(s, 0) + 1
+    assert got == sorted(want.items())
