@@ -17,6 +17,7 @@ CASES = [
     (streams.stream_interval_join, streams.STREAM_INTERVAL_JOIN_SQL),
     (streams.stream_running_word_count, streams.STREAM_RUNNING_WORD_COUNT_SQL),
     (streams.stream_action_rule_match, streams.STREAM_ACTION_RULE_MATCH_SQL),
+    (streams.stream_union_all, streams.STREAM_UNION_ALL_SQL),
 ]
 
 
