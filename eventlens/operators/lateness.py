@@ -19,27 +19,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import col_of, micros, time_bucket
-from eventlens.operators.scan import Running, running_scan
+from eventlens.functions.timecols import col_of, micros
+from eventlens.operators.scan import Running, SizedBuckets, even_buckets, running_scan
 
 ON_TIME = "on_time"
 LATE_ALLOWED = "late_allowed"
 TOO_LATE = "too_late"
 
-# Arrival buckets of one minute: the unit in which the running maximum is
-# carried between tasks.
-ARRIVAL_BUCKET_US = 60_000_000
 
-
-def arrival_bucket(received_at: str | Column = "received_at") -> Column:
-    return time_bucket(micros(received_at), ARRIVAL_BUCKET_US)
+def arrival_bucket(received_at: str | Column = "received_at") -> SizedBuckets:
+    """Buckets of arrival time, sized from the data: the unit in which running values are carried."""
+    return SizedBuckets(micros(received_at))
 
 
 def watermark_before(
     df: DataFrame,
     ts: str,
     order: Sequence[str | Column],
-    bucket: Column,
+    bucket: Column | SizedBuckets,
     delay_ms: int,
     marker: Column | None = None,
     name: str = "watermark_ms",
@@ -77,7 +74,7 @@ def allowed_lateness_firings(
     counts its on-time rows (a window fires once the watermark reaches its
     end, so every row before that is on time, and every later one is not).
     Each allowed late row then fires the window's new total. Rows too late
-    are left out here; ``late_rows`` returns them.
+    are left out; they are the rows classed ``too_late``.
     """
     on_time = (
         rows.where(F.col(lateness_class_col) == ON_TIME)
@@ -105,9 +102,8 @@ def reopening_firings(
     ts: str,
     key: str,
     order: Sequence[str | Column],
-    bucket: Column,
+    bucket: Column | SizedBuckets,
     size_ms: int,
-    value_bucket_ms: int = 60_000,
 ) -> DataFrame:
     """Window counts kept in keyed state with no late check.
 
@@ -124,6 +120,7 @@ def reopening_firings(
     (key, window, firing).
     """
     size = F.lit(size_ms)
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
     rows = running_scan(df, order, [Running("_max_upto", "max", F.col(ts))], bucket, inclusive=True)
     rows = rows.withColumn("window_start", F.col(ts) - F.pmod(F.col(ts), size)).withColumn(
         "window_end", F.col("window_start") + size
@@ -138,7 +135,11 @@ def reopening_firings(
         both,
         [F.col("_v").desc(), F.col("_record").desc()],
         [Running("_firing", "min", F.when(F.col("_record"), F.col("_v")))],
-        time_bucket(-F.col("_v"), value_bucket_ms),
+        # Thresholds and records lie in [min ts, max ts + size]; bucket their negation.
+        even_buckets(
+            -F.col("_v"), -((stats["hi"] or 0) + size_ms), -(stats["lo"] or 0), 2 * stats["n"], 2_000_000,
+            4 * df.sparkSession.sparkContext.defaultParallelism,
+        ),
     )
     return (
         fired.where(~F.col("_record"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import col_of
-from eventlens.operators.scan import Running, running_scan
+from eventlens.operators.scan import Running, SizedBuckets, running_scan
 
 
 def consecutive_hits(
@@ -27,7 +27,7 @@ def consecutive_hits(
     key: str,
     order: Sequence[str | Column],
     hit: Column,
-    bucket: Column,
+    bucket: Column | SizedBuckets,
     n: int,
     carry: Sequence[str] = (),
 ) -> DataFrame:

@@ -24,6 +24,7 @@ parts combine exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -52,6 +53,38 @@ class Running:
         return col_of(self.expr)
 
 
+@dataclass(frozen=True)
+class SizedBuckets:
+    """Order-preserving buckets of a numeric column, sized from the data.
+
+    One aggregate pass reads the row count and the column's range; the range
+    is then cut into equal-width buckets, enough for about ``target_rows``
+    rows each when rows spread evenly, and never fewer than ``min_buckets``
+    (default: four per core of the cluster), so tasks stay bounded as the
+    data grows and small inputs still run in parallel.
+    """
+
+    value: Column
+    target_rows: int = 2_000_000
+    min_buckets: int | None = None
+
+    def resolve(self, df: DataFrame) -> Column:
+        stats = df.agg(
+            F.count(F.lit(1)).alias("n"), F.min(self.value).alias("lo"), F.max(self.value).alias("hi")
+        ).first()
+        if stats is None or stats["lo"] is None:
+            return F.lit(0).cast("long")
+        floor_count = self.min_buckets or 4 * df.sparkSession.sparkContext.defaultParallelism
+        return even_buckets(self.value, int(stats["lo"]), int(stats["hi"]), stats["n"], self.target_rows, floor_count)
+
+
+def even_buckets(value: Column, lo: int, hi: int, rows: int, target_rows: int, min_buckets: int) -> Column:
+    """Cut ``[lo, hi]`` into equal-width buckets: about ``target_rows`` rows each, at least ``min_buckets``."""
+    buckets = max(min_buckets, math.ceil(rows / target_rows))
+    width = max(1, math.ceil((hi - lo + 1) / buckets))
+    return F.floor((value - F.lit(lo)) / F.lit(width)).cast("long")
+
+
 def _agg(kind: str, c: Column) -> Column:
     if kind in ("sum", "count"):
         return F.sum(c)
@@ -74,20 +107,22 @@ def running_scan(
     df: DataFrame,
     order: Sequence[str | Column],
     aggregates: Sequence[Running],
-    bucket: Column,
+    bucket: Column | SizedBuckets,
     keys: Sequence[str] = (),
     inclusive: bool = True,
 ) -> DataFrame:
     """Add one column per running aggregate, scanned per key in ``order``.
 
     ``bucket`` must never decrease along ``order`` (a floor of the first
-    order column does). With ``inclusive`` the current row is part of its
+    order column does); ``SizedBuckets`` derives one from the data. With ``inclusive`` the current row is part of its
     own value; otherwise only rows strictly before it are. Rows with equal
     order values (exact copies) are adjacent and each counts once.
     """
     for a in aggregates:
         if a.kind not in _KINDS:
             raise ValueError(f"unknown running aggregate kind {a.kind!r}")
+    if isinstance(bucket, SizedBuckets):
+        bucket = bucket.resolve(df)
     # A struct key is never null itself, so rows with a null key still form
     # one group and still find their carry in the equi-join.
     part_cols = [_KEY, _BUCKET] if keys else [_BUCKET]

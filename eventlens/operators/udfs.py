@@ -11,8 +11,9 @@ works row by row through the driver.
 * ``aggregate``: a user accumulator (zero, add, merge, result) per key.
   Each task folds its rows into one accumulator per key before the shuffle,
   so a busy key moves as one accumulator per task, never as all its rows.
-* ``per_group`` / ``per_cogroup``: user code over all rows of one window
-  (or the two sides of a co-grouped window).
+* ``per_group`` / ``per_cogroup``: user code over all rows of windows (or
+  the two sides of co-grouped windows), handed over as frames of whole
+  groups from key-sorted partitions.
 * ``keyed_process``: user logic per key over rows in order, with keyed
   state and event-time timers, streamed through sorted partitions so memory
   stays at one batch.
@@ -93,9 +94,47 @@ class Accumulator:
     result: Callable[[Any], Any]
 
 
+# A task flushes its partial accumulators once it holds this many keys.
+PARTIAL_KEYS_LIMIT = 100_000
+
+
+def _runs_of_keys(frame: pd.DataFrame, keys: list[str]) -> list[tuple[int, int]]:
+    """(start, end) row ranges of equal consecutive keys in a key-sorted frame."""
+    if frame.empty:
+        return []
+    k = frame[keys]
+    change = (k.ne(k.shift())).any(axis=1).to_numpy()
+    change[0] = True
+    starts = change.nonzero()[0].tolist()
+    return list(zip(starts, [*starts[1:], len(frame)]))
+
+
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Frames of complete groups from key-sorted batches: no group is split between two frames."""
+    pending: pd.DataFrame | None = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        frame = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
+        cut = _runs_of_keys(frame, keys)[-1][0]
+        if cut > 0:
+            yield frame.iloc[:cut].reset_index(drop=True)
+            pending = frame.iloc[cut:].reset_index(drop=True)
+        else:
+            pending = frame
+    if pending is not None and not pending.empty:
+        yield pending.reset_index(drop=True)
+
+
 def aggregate(df: DataFrame, keys: Sequence[str], value: str, acc: Accumulator, result_type: str,
               name: str = "result") -> DataFrame:
-    """Aggregate ``value`` per key with a user accumulator, combining map-side first."""
+    """Aggregate ``value`` per key with a user accumulator, combining map-side first.
+
+    Each task folds its rows into one accumulator per key (flushing after
+    ``PARTIAL_KEYS_LIMIT`` keys), partial accumulators are hash-placed by key
+    and sorted, and one pass merges each key's partials: a busy key moves as
+    a handful of accumulators, and memory holds one key at a time.
+    """
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
     keys = list(keys)
 
@@ -104,32 +143,78 @@ def aggregate(df: DataFrame, keys: Sequence[str], value: str, acc: Accumulator,
         for pdf in batches:
             for k, v in zip(pdf[keys].itertuples(index=False, name=None), pdf[value]):
                 state[k] = acc.add(state[k] if k in state else acc.zero(), v)
-        rows = [(*k, pickle.dumps(a)) for k, a in state.items()]
-        yield pd.DataFrame(rows, columns=[*keys, "_acc"])
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = acc.zero()
-        for blob in pdf["_acc"]:
-            merged = acc.merge(merged, pickle.loads(blob))
-        out = pdf[keys].iloc[:1].copy()
-        out[name] = [acc.result(merged)]
-        return out
+            if len(state) >= PARTIAL_KEYS_LIMIT:
+                yield pd.DataFrame([(*k, pickle.dumps(a)) for k, a in state.items()], columns=[*keys, "_acc"])
+                state = {}
+        yield pd.DataFrame([(*k, pickle.dumps(a)) for k, a in state.items()], columns=[*keys, "_acc"])
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out: list[tuple] = []
+        current, merged = None, None
+        for pdf in batches:
+            for k, blob in zip(pdf[keys].itertuples(index=False, name=None), pdf["_acc"]):
+                if current is not None and k != current:
+                    out.append((*current, acc.result(merged)))
+                    current = None
+                if current is None:
+                    current, merged = k, acc.zero()
+                merged = acc.merge(merged, pickle.loads(blob))
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=[*keys, name])
+                out = []
+        if current is not None:
+            out.append((*current, acc.result(merged)))
+        yield pd.DataFrame(out, columns=[*keys, name])
 
     partials = df.select(*keys, value).mapInPandas(partial, f"{key_schema}, _acc binary")
-    return partials.groupBy(*keys).applyInPandas(final, f"{key_schema}, {name} {result_type}")
+    ordered = partials.repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInPandas(final, f"{key_schema}, {name} {result_type}")
 
 
 def per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Run ``fn`` over all rows of each group (a key and window), as one pandas frame."""
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    """Run ``fn`` over whole groups (a key and window) of rows.
+
+    Rows are hash-placed by key and sorted; each call of ``fn`` receives a
+    frame of one or more complete groups, sorted by key, and treats each
+    group on its own (``groupby`` inside ``fn``). Handing groups over in
+    frames, not one call per group, keeps many small windows cheap; a group
+    is never split, so memory holds at least one whole group.
+    """
+    keys = list(keys)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _whole_groups(batches, keys):
+            yield fn(frame)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
 
 def per_cogroup(
     left: DataFrame, right: DataFrame, keys: Sequence[str],
     fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str,
 ) -> DataFrame:
-    """Run ``fn(left_rows, right_rows)`` for each key present on either side."""
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+    """Run ``fn(left_rows, right_rows)`` over whole co-groups of both sides.
+
+    Both sides are tagged and merged into one key-sorted pass. Each call
+    gets the left and right rows of the same complete groups (either side may
+    be empty for a key), each with its own columns.
+    """
+    keys = list(keys)
+    lcols = [c for c in left.columns if c not in keys]
+    rcols = [c for c in right.columns if c not in keys]
+    tagged_l = left.select(*keys, F.lit(0).alias("_side"), *[F.col(c).alias(f"_l_{c}") for c in lcols])
+    tagged_r = right.select(*keys, F.lit(1).alias("_side"), *[F.col(c).alias(f"_r_{c}") for c in rcols])
+    both = tagged_l.unionByName(tagged_r, allowMissingColumns=True)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _whole_groups(batches, keys):
+            lpart = frame[frame["_side"] == 0]
+            rpart = frame[frame["_side"] == 1]
+            lpdf = lpart[keys + [f"_l_{c}" for c in lcols]].set_axis(keys + lcols, axis=1).reset_index(drop=True)
+            rpdf = rpart[keys + [f"_r_{c}" for c in rcols]].set_axis(keys + rcols, axis=1).reset_index(drop=True)
+            yield fn(lpdf, rpdf)
+
+    return both.repartition(*keys).sortWithinPartitions(*keys, "_side").mapInPandas(run, schema)
 
 
 class KeyContext:

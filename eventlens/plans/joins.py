@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import time_bucket
 from eventlens.operators import joins as J
-from eventlens.operators.scan import Running, running_scan
+from eventlens.operators.scan import Running, SizedBuckets, running_scan
 from eventlens.sources import tables
 
 
@@ -141,7 +140,7 @@ SELECT order_id, 'right_only', NULL, prov_t FROM b
 """
 
 
-def previous_action(actions: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+def previous_action(actions: DataFrame, buckets: SizedBuckets | None = None) -> DataFrame:
     """Add ``prev_action``: the user's action just before, in (ts_ms, action_id) order.
 
     It is the largest earlier ``(ts_ms, action_id, action)`` of the user, a
@@ -152,7 +151,7 @@ def previous_action(actions: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame
         actions,
         ["ts_ms", "action_id"],
         [Running("_prev", "max", F.struct("ts_ms", "action_id", "action"))],
-        time_bucket("ts_ms", bucket_ms),
+        buckets or SizedBuckets(F.col("ts_ms")),
         keys=["user_id"],
         inclusive=False,
     )

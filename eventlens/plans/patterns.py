@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import micros, time_bucket
+from eventlens.functions.timecols import micros
 from eventlens.operators.patterns import consecutive_hits, first_following
+from eventlens.operators.scan import SizedBuckets
 from eventlens.sources import tables
 
 FAIL = "fail"
@@ -18,9 +19,9 @@ ARRIVAL_ORDER = ["received_at", "login_id"]
 def _fail_runs(spark: SparkSession, base: str, arrival: bool) -> DataFrame:
     logins = tables.logins(spark, base).where(F.col("user_id").isNotNull())
     if arrival:
-        order, bucket = ARRIVAL_ORDER, time_bucket(micros("received_at"), 3_600_000_000)
+        order, bucket = ARRIVAL_ORDER, SizedBuckets(micros("received_at"))
     else:
-        order, bucket = EVENT_ORDER, time_bucket("ts_ms", 3_600_000)
+        order, bucket = EVENT_ORDER, SizedBuckets(F.col("ts_ms"))
     return consecutive_hits(
         logins, "user_id", order, F.col("event_type") == F.lit(FAIL), bucket, RUN, carry=["ts_ms", "ip_address"]
     )

@@ -106,16 +106,12 @@ FROM click_events WHERE user IS NOT NULL AND ts_ms IS NOT NULL GROUP BY 1, 2
 
 
 def user_cogroup(orders: pd.DataFrame, clicks: pd.DataFrame) -> pd.DataFrame:
-    """User window function over both sides of a (user, 5 s window) group."""
-    side = orders if len(orders) else clicks
-    return pd.DataFrame(
-        {
-            "user": [side["user"].iloc[0]],
-            "window_start": [side["window_start"].iloc[0]],
-            "orders": [len(orders)],
-            "clicks": [len(clicks)],
-        }
-    )
+    """User window function over both sides of (user, 5 s window) groups: rows on each side."""
+    keys = ["user", "window_start"]
+    o = orders.groupby(keys, as_index=False).size().rename(columns={"size": "orders"})
+    c = clicks.groupby(keys, as_index=False).size().rename(columns={"size": "clicks"})
+    both = o.merge(c, on=keys, how="outer").fillna({"orders": 0, "clicks": 0})
+    return both.astype({"orders": "int64", "clicks": "int64"})[["user", "window_start", "orders", "clicks"]]
 
 
 def window_udf(spark: SparkSession, base: str) -> DataFrame:

@@ -15,11 +15,15 @@ def write_bucketed_text(
 ) -> None:
     """Write ``line_col`` as UTF-8 lines under ``folder/<bucket_col>=<bucket>/``.
 
-    The job commit makes finished files visible all at once; a failed or
-    restarted job leaves no half-written file in the output.
+    Rows are range-placed by (bucket, line) first, so each task writes one
+    or two buckets and a bucket's files are few and large; the range on the
+    line splits a busy bucket over several tasks. The job commit makes
+    finished files visible all at once; a failed or restarted job leaves no
+    half-written file in the output.
     """
     (
         df.select(bucket_col, line_col)
+        .repartitionByRange(bucket_col, line_col)
         .write.mode("append")
         .option("maxRecordsPerFile", records_per_file)
         .option("lineSep", "\n")

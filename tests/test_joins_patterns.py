@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import joins as J
 from eventlens.operators.patterns import consecutive_hits
+from eventlens.operators.scan import SizedBuckets
 from eventlens.plans import joins, patterns
 from tests.oracle import assert_same_multiset, duck, rows_of_spark, rows_of_sql
 
@@ -101,7 +102,7 @@ def test_rules_fixture(spark):
     )
     rules = spark.createDataFrame([(1, "login", "pay", 0), (2, "login", "buy", 45)],
                                   "rule_id long, action1 string, action2 string, effective_from_ms long")
-    prev = joins.previous_action(actions, bucket_ms=25)
+    prev = joins.previous_action(actions, SizedBuckets(F.col("ts_ms"), min_buckets=4))
     got = J.match_rules_in_force(prev.where("prev_action is not null"), rules, "ts_ms", "effective_from_ms",
                                  ("prev_action", "action"), ("action1", "action2"), "rule_id")
     assert sorted((r["user_id"], r["action_id"], r["rule_id"]) for r in got.collect()) == [

@@ -65,3 +65,37 @@ def test_keyed_timers_fire_on_event_time(spark):
 
     got = sorted(tuple(r) for r in U.keyed_process(df, "url", "ts_ms", ["ts_ms"], on_row, on_timer, "url string, at bigint").collect())
     assert got == [("u", 11000), ("u", 21000), ("u", 21001)]
+
+
+def test_groups_spanning_arrow_batches(spark):
+    # Small Arrow batches force groups to cross batch boundaries.
+    rows = [(f"k{i % 5}", i % 3, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, w int, v long")
+    right = spark.createDataFrame([(f"k{i}", 0, 1) for i in range(7)], "k string, w int, n long")
+
+    def sizes(a, b):
+        la = a.groupby(["k", "w"], as_index=False).size().rename(columns={"size": "left"})
+        rb = b.groupby(["k", "w"], as_index=False).size().rename(columns={"size": "right"})
+        out = la.merge(rb, on=["k", "w"], how="outer").fillna(0)
+        return out.astype({"w": "int32", "left": "int64", "right": "int64"})
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        sums = U.per_group(df, ["k", "w"], lambda g: g.groupby(["k", "w"], as_index=False)["v"].sum(),
+                           "k string, w int, v long")
+        got = sorted(tuple(r) for r in sums.collect())
+        co_rows = sorted(tuple(r) for r in U.per_cogroup(df, right, ["k", "w"], sizes,
+                                                         "k string, w int, left long, right long").collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {}
+    for k, w, v in rows:
+        want[(k, w)] = want.get((k, w), 0) + v
+    assert got == sorted((k, w, v) for (k, w), v in want.items())
+    counts = {}
+    for k, w, _ in rows:
+        counts[(k, w)] = counts.get((k, w), 0) + 1
+    want_co = {(k, w): [n, 0] for (k, w), n in counts.items()}
+    for i in range(7):
+        want_co.setdefault((f"k{i}", 0), [0, 0])[1] += 1
+    assert co_rows == sorted((k, w, a, b) for (k, w), (a, b) in want_co.items())
