@@ -34,9 +34,10 @@ def login_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             else:
                 current = INITIAL
     state.update((current,))
-    yield pd.DataFrame(alerts, columns=["user_id", "login_id", "ts_ms"]).astype(
-        {"login_id": "int64", "ts_ms": "Int64"}
-    )
+    if alerts:
+        yield pd.DataFrame(alerts, columns=["user_id", "login_id", "ts_ms"]).astype(
+            {"login_id": "int64", "ts_ms": "Int64"}
+        )
 
 
 def previous_actions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -64,13 +65,12 @@ def reconcile_orders(tolerance_ms: int, retention_ms: int):
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         app, prov, done = (state.get if state.exists else (None, None, False))
         wm = state.getCurrentWatermarkMs()
-        out = []
         if state.hasTimedOut:
             if done:
                 state.remove()
                 return
-            close = app is not None and prov is not None and abs(app - prov) <= tolerance_ms
-            if close:
+            out = []
+            if app is not None and prov is not None and abs(app - prov) <= tolerance_ms:
                 out.append((key[0], "matched", app, prov))
             else:
                 if app is not None:
@@ -80,21 +80,24 @@ def reconcile_orders(tolerance_ms: int, retention_ms: int):
             first = min(t for t in (app, prov) if t is not None)
             state.update((app, prov, True))
             state.setTimeoutTimestamp(max(first + retention_ms, wm + 1))
-        else:
-            rows = pd.concat(list(batches), ignore_index=True)
-            if not done and not rows.empty:
-                a = rows.loc[rows["side"] == "app", "ts_ms"]
-                p = rows.loc[rows["side"] == "provider", "ts_ms"]
-                if len(a):
-                    app = int(a.min()) if app is None else min(app, int(a.min()))
-                if len(p):
-                    prov = int(p.min()) if prov is None else min(prov, int(p.min()))
-                first = min(t for t in (app, prov) if t is not None)
-                state.update((app, prov, False))
-                state.setTimeoutTimestamp(max(first + tolerance_ms, wm + 1))
-        yield pd.DataFrame(out, columns=["order_id", "status", "app_ts_ms", "provider_ts_ms"]).astype(
-            {"app_ts_ms": "Int64", "provider_ts_ms": "Int64"}
-        )
+            yield pd.DataFrame(out, columns=["order_id", "status", "app_ts_ms", "provider_ts_ms"]).astype(
+                {"app_ts_ms": "Int64", "provider_ts_ms": "Int64"}
+            )
+            return
+        if done:
+            for _ in batches:
+                pass
+            return
+        for pdf in batches:
+            for side, ts in zip(pdf["side"], pdf["ts_ms"]):
+                t = int(ts)
+                if side == "app":
+                    app = t if app is None else min(app, t)
+                else:
+                    prov = t if prov is None else min(prov, t)
+        first = min(t for t in (app, prov) if t is not None)
+        state.update((app, prov, False))
+        state.setTimeoutTimestamp(max(first + tolerance_ms, wm + 1))
 
     return run
 
@@ -150,6 +153,8 @@ def order_timeouts(within_ms: int):
             state.setTimeoutTimestamp(max(horizon, wm + 1))
         else:
             state.remove()
+        if not settled:
+            return
         rows = [(key[0], user, ts_c, status, pay, deadline) for user, ts_c, status, pay, deadline in settled]
         yield pd.DataFrame(
             rows, columns=["order_id", "user_id", "create_ts_ms", "status", "pay_ts_ms", "deadline_ms"]
