@@ -7,7 +7,8 @@ partition puts the whole table on one task. With one user holding a large
 share of the clicks, or a global arrival order, both stop scaling.
 
 ``running_scan`` splits each key's sequence into buckets of a coarse,
-order-preserving column (for example the arrival minute):
+order-preserving column (arrival time cut into ranges sized from the data,
+see ``SizedBuckets``):
 
 1. a grouped aggregate gives each ``(key, bucket)`` its total; partial
    aggregation runs before its shuffle, so only one row per bucket moves;

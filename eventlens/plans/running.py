@@ -1,9 +1,10 @@
 """Running per-user aggregates over clicks in arrival order (received_at, click_id).
 
 Each job emits one row per input row with the value "so far", the way a
-keyed stream aggregate does. All of them run on ``running_scan``, so a user
-with a large share of the clicks is split over arrival minutes instead of
-landing on one task.
+keyed stream aggregate does. All but ``periodic_pv`` run on ``running_scan``,
+so a user with a large share of the clicks is split over arrival-time buckets
+instead of landing on one task; ``periodic_pv`` follows a chain that only a
+sequential pass per user can, streamed through sorted partitions.
 """
 
 from __future__ import annotations

@@ -55,7 +55,7 @@ def word_count_running(spark: SparkSession, base: str) -> DataFrame:
     """For each token occurrence in arrival order, the count of its word so far.
 
     Frequent words would put most tokens on one task with a per-word window;
-    the bucketed running scan splits them by arrival minute.
+    the bucketed running scan splits them by arrival time.
     """
     tokens = _notes(spark, base).select(
         "line_id", "received_at", F.posexplode(space_tokens("line")).alias("pos", "word")
