@@ -10,6 +10,7 @@ job's sink committed, so it shows exactly what survived the restart.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +40,37 @@ FAR_FUTURE_TS = dt.datetime(9999, 12, 31, 23, 59, 59)
 DISORDER = "60 minutes"
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession):
+    """Start queries with at most four state partitions per core.
+
+    A stateful query keeps the shuffle partition count it started with (it
+    is stored in the checkpoint), and every micro-batch touches every state
+    partition; the session default of 200 is far more than a replay needs on
+    a small cluster, while a large cluster's own setting is kept.
+    """
+    key = "spark.sql.shuffle.partitions"
+    current = spark.conf.get(key)
+    cap = max(8, 4 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, str(min(int(current), cap)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, current)
+
+
 def _restarted(replays: list[Replay], start, checkpoint: str, markers: list[dict] | None) -> None:
     """Run to the end of the first half, stop, deliver the rest (and markers), resume."""
     for r in replays:
         r.deliver(0, r.groups // 2)
-    run_to_end(start, checkpoint)
+    with _state_partitions(replays[0].spark):
+        run_to_end(start, checkpoint)
     for i, r in enumerate(replays):
         r.deliver(r.groups // 2, r.groups)
         if markers is not None:
             r.finish(markers[i])
-    run_to_end(start, checkpoint)
+    with _state_partitions(replays[0].spark):
+        run_to_end(start, checkpoint)
 
 
 def _batch_writer(folder: str):
