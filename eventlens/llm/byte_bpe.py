@@ -43,9 +43,9 @@ class BytePairCodec:
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.automaton.add_word(token, rank)
-        self.fits = lru_cache(maxsize=500_000)(self._fits)
+        self.fitting = WordCache(lambda pair: self._fits(*pair))
         self.pieces = WordCache(self._encode_piece)
-        self.words = WordCache(lambda word: b"".join(map(self.pieces.__getitem__, self.split(word))))
+        self.words = WordCache(self._encode_word)
         table = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
             table[rank] = token.encode("latin-1")
@@ -77,17 +77,21 @@ class BytePairCodec:
             return [piece]
         # The valid tokens of a prefix are unique, so a position that was
         # given up is never reached again and the work stays linear.
+        ranks, fitting, longest = self.ranks, self.fitting, self.automaton.longest_prefix
         found: list[str] = []
-        start, end = 0, self.automaton.longest_prefix(piece)
-        while start < len(piece):
+        before = ""
+        start, end, size = 0, longest(piece), len(piece)
+        while start < size:
             token = piece[start:end]
             if not token:
                 token = found.pop()
+                before = found[-1] if found else ""
                 start, end = start - len(token), start - 1
-            elif token in self.ranks and self.fits(found[-1] if found else "", token):
+            elif token in ranks and fitting[before, token]:
                 found.append(token)
+                before = token
                 start = end
-                end += self.automaton.longest_prefix(piece[start:])
+                end += longest(piece[start:])
             else:
                 end -= 1
         return found
@@ -96,6 +100,11 @@ class BytePairCodec:
         tokens = self.tokens(piece.encode().decode("latin-1"))
         return array("i", map(self.ranks.__getitem__, tokens)).tobytes()
 
+    def _encode_word(self, word: str) -> bytes:
+        if word[1:].isalpha() and word[0] == " ":
+            return self._encode_piece(word)
+        return b"".join(map(self.pieces.__getitem__, self.split(word)))
+
     def encode(self, text: str) -> bytes:
         """Ids of a text as packed 32-bit integers.
 
@@ -135,7 +144,8 @@ def encode(text: Column | str, rank_file: bytes, pattern: str = SPLIT_PATTERN) -
         codec = _codec(rank_file, pattern)
         return lists([codec.encode(text) for _, run in slices(texts) for text in run])
 
-    return ids(whole_text(text))
+    # So declared, Spark runs it once per row however many columns use the ids.
+    return ids.asNondeterministic()(whole_text(text))
 
 
 def decode(ids: Column | str, rank_file: bytes) -> Column:

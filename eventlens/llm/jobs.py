@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, packing, unigram
-from eventlens.llm.texts import documents
+from eventlens.llm import byte_bpe, fingerprints, packing, quality, toxicity, unigram
+from eventlens.llm.texts import documents, whole_text
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -45,3 +45,61 @@ def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Number of tokens of every document under the unigram reading of a piece vocabulary."""
     vocabulary = unigram.piece_scores(tokenizer_file("piece_bpe_32k.model"))
     return documents(spark, base).select("doc_id", unigram.count_tokens("text", vocabulary).alias("n_tokens"))
+
+
+def edited_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprint every document and an edited copy, and compare it with both the copy and the next document.
+
+    The copy's last quarter is replaced by the start of the next document.
+    """
+    docs = documents(spark, base).select(
+        "doc_id", whole_text().alias("text"), fingerprints.fingerprint("text").alias("print")
+    )
+    size = F.length("text")
+    edited = F.concat(
+        F.substring("text", F.lit(1), size - F.floor(size / 4).cast("int")),
+        F.substring("next_text", F.lit(1), F.floor(size / 4).cast("int")),
+    )
+    rows = (
+        fingerprints.with_next(docs, "doc_id", ["text", "print"])
+        .select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print")
+        .withColumn("edited_print", fingerprints.fingerprint("edited"))
+    )
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.lower(F.hex("print")).alias("fingerprint"),
+        F.lower(F.hex("edited_print")).alias("edited_fingerprint"),
+        fingerprints.likeness("print", "edited_print").alias("near_edited"),
+        fingerprints.likeness("print", "next_print").alias("near_next"),
+    )
+
+
+def _with_fold(rows: DataFrame) -> DataFrame:
+    """Mark the quarter of the ids whose labels no model may learn from."""
+    return rows.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+
+
+def training_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Labels outside the held-out quarter."""
+    return _with_fold(spark.read.parquet(f"{base.rstrip('/')}/labels.parquet")).filter("not held_out")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document for toxicity and count its toxic passages."""
+    docs = documents(spark, base)
+    model = toxicity.fit(docs, training_labels(spark, base))
+    scored = _with_fold(docs.select("doc_id", toxicity.score("text", model).alias("found")))
+    return scored.select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"),
+        F.size("found.passages").alias("passages"),
+    )
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document for quality."""
+    docs = documents(spark, base)
+    model = quality.fit(docs, training_labels(spark, base))
+    scored = _with_fold(docs.select("doc_id", quality.score("text", model).alias("score")))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -55,3 +55,18 @@ def lists(parts: list[bytes], dtype: type = np.int32) -> pa.ListArray:
     values = np.frombuffer(b"".join(parts), dtype)
     ends = np.cumsum([len(p) // values.itemsize for p in parts], dtype=np.int64)
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """Texts and labels of at most ``rows`` labelled documents, spread over the ids by a hash.
+
+    The chosen ids are broadcast; ``rows`` bounds their size.
+    """
+    chosen = (
+        labels.filter(F.col(label).isNotNull())
+        .select("doc_id", F.col(label).cast("int").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(rows)
+    )
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
