@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, fingerprints, packing, quality, toxicity, unigram
+from eventlens.llm import byte_bpe, fingerprints, packing, pii, quality, toxicity, unigram
 from eventlens.llm.texts import documents, whole_text
 
 
@@ -103,3 +103,20 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     model = quality.fit(docs, training_labels(spark, base))
     scored = _with_fold(docs.select("doc_id", quality.score("text", model).alias("score")))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Find personal data in every document; counts and digest cover the plain forms, spans all."""
+    docs = documents(spark, base)
+    found = docs.select("doc_id", pii.find("text", pii.fit(docs)).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    plain = F.filter("spans", lambda s: s["plain"])
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [
+        F.size(kinds).cast("long") - F.size(F.array_remove(kinds, kind)) for kind in pii.KINDS
+    ]
+    counts = [count.alias(f"n_{kind}") for count, kind in zip(counts, pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
