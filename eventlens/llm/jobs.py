@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, fingerprints, packing, pii, quality, toxicity, unigram
+from eventlens.llm import (
+    byte_bpe, embeddings, fingerprints, ngram_join, packing, pii, quality, substrings, toxicity, unigram,
+)
+from eventlens.llm.groups import components as groups_of
 from eventlens.llm.texts import documents, whole_text
 
 
@@ -120,3 +123,37 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     ]
     counts = [count.alias(f"n_{kind}") for count, kind in zip(counts, pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Link vectors of equal label with a cosine of 0.98 or more, and keep the smallest id of each linked group."""
+    table = spark.read.parquet(f"{base.rstrip('/')}/embeddings.parquet")
+    distinct = embeddings.distinct_vectors(table, "vec_id", "embedding", "label").checkpoint()
+    pairs = embeddings.near_pairs(distinct).checkpoint()
+    ways = pairs.union(pairs.select("b", "a")).toDF("id", "other")
+    copies = distinct.select(F.col("id").alias("other"), "copies")
+    links = ways.join(copies, "other").groupBy("id").agg(F.sum("copies").alias("others"))
+    groups = distinct.join(links, "id", "left").join(groups_of(pairs), "id", "left")
+    found = groups.select(
+        "label", "vector",
+        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component_id"),
+    )
+    rows = table.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
+    return rows.join(found, ["label", "vector"], "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"),
+    )
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Group documents whose four-word shingles have a Jaccard index of 0.85 or more."""
+    return ngram_join.similar_groups(documents(spark, base), size=4, percent=85)
+
+
+def repeats_removed(spark: SparkSession, base: str) -> DataFrame:
+    """Remove from every document the 50-byte strings that an earlier document holds."""
+    rows = substrings.without_repeats(documents(spark, base))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
