@@ -24,7 +24,7 @@ PASSAGE = 100
 
 def _with_text(docs: DataFrame, text) -> DataFrame:
     """The same columns with another text and its length."""
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,16 +36,16 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies (five-word n-grams, Jaccard index 0.8)."""
     groups = ngram_join.similar_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that a document with a smaller id holds; the documents stay."""
-    rest = substrings.without_repeats(docs, length=PASSAGE)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = substrings.without_repeats(docs, length=PASSAGE, carried=tuple(others))
     # A cut through a character leaves parts of it, which are dropped.
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    texts = rest.select("doc_id", text.alias("text"))
-    return _with_text(docs.drop("text").join(texts, "doc_id"), F.col("text")).select(*docs.columns)
+    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    return _with_text(rows.select("doc_id", text.alias("text"), "rest.*"), F.col("text")).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

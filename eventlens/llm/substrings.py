@@ -102,12 +102,14 @@ def cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), runs
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Each document's remaining bytes.
 
     Columns: the key (an integer), ``kept`` (binary; a cut may fall inside a
     character), ``n_bytes``, ``n_removed`` and ``n_spans``, the number of
-    separate removed runs.
+    separate removed runs, and ``rest``, a struct of the ``carried`` columns.
     """
     # Never null, so that both joins below read the texts from one shuffle.
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), whole_text(text).alias("text"))
@@ -167,11 +169,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_spans", pa.int64())]))
 
     size = F.octet_length("text").cast("long")
+    rest = F.struct(*carried) if carried else F.lit(None)
+    whole = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), whole_text(text).alias("text"), rest.alias("rest"))
     return (
-        texts.join(spans, "id", "left")
-        .select("id", size.alias("n_bytes"), remaining.asNondeterministic()(F.col("text").cast("binary"), "spans").alias("r"))
+        whole.join(spans, "id", "left")
+        .select("id", "rest", size.alias("n_bytes"), remaining.asNondeterministic()(F.col("text").cast("binary"), "spans").alias("r"))
         .select(
             F.nullif("id", F.lit(NO_ID)).cast(docs.schema[key].dataType).alias(key), "r.kept", "n_bytes",
-            (F.col("n_bytes") - F.octet_length("r.kept")).alias("n_removed"), "r.n_spans",
+            (F.col("n_bytes") - F.octet_length("r.kept")).alias("n_removed"), "r.n_spans", "rest",
         )
     )
