@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
@@ -15,24 +16,34 @@ def components(links: DataFrame) -> DataFrame:
     grows with the logarithm of a group's size. Every step is checkpointed.
     """
     left, right = links.columns
-    high, low = F.greatest(left, right).alias("id"), F.least(left, right).alias("near")
-    edges = links.select(high, low).filter("id != near").distinct().checkpoint()
+    near, edge = F.min("near").over(W.partitionBy("id")), F.struct("id", "near")
+    edges = links.select(F.greatest(left, right).alias("id"), F.least(left, right).alias("near")).filter("id != near")
     state = None
     while True:
-        both = edges.union(edges.select("near", "id"))
-        least = both.groupBy("id").agg(F.least(F.min("near"), F.col("id")).alias("least"))
-        larger = both.filter("near > id").join(least, "id").select(F.col("near").alias("id"), F.col("least").alias("near")).distinct()
-        least = larger.groupBy("id").agg(F.min("near").alias("least"))
-        moved = larger.join(least, "id").select(
-            F.explode(F.array(F.struct("near", "least"), F.struct(F.col("id").alias("near"), "least"))).alias("edge")
-        )
-        edges = moved.select(F.col("edge.near").alias("id"), F.col("edge.least").alias("near")).filter("id != near")
-        edges = edges.distinct().checkpoint()
+        # Every neighbour of an id that is larger than it moves to the smallest of them and the id itself.
+        ways = edges.select(F.explode(F.array(edge, F.struct(F.col("near").alias("id"), F.col("id").alias("near")))).alias("e"))
+        moved = ways.select("e.*").withColumn("least", F.least("id", near)).filter("near > id")
+        # Then every smaller neighbour, and the id, move to the smallest one.
+        edges = moved.select(F.col("near").alias("id"), F.col("least").alias("near")).withColumn("least", near)
+        edges = edges.select(F.explode(F.array("id", "near")).alias("id"), F.col("least").alias("near"))
+        edges = edges.filter("id != near").distinct().checkpoint()
         before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("id", "near").cast("decimal(38,0)"))).first()
-        if state == before:
+        if state == before or not state[0]:
             return edges.toDF("id", "component")
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows and free the shuffle files that it took to make them."""
+    spark = rows.sparkSession
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(option, None)
+    spark.conf.set(option, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.unset(option) if before is None else spark.conf.set(option, before)
+
+
 def in_blocks(rows: DataFrame, group: list[str], key: str, weight: Column, limit: int) -> DataFrame:
     """Deal each group to pairs of blocks that together hold every pair of its rows.
 

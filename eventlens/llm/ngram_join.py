@@ -26,7 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventlens.llm.fingerprints import shingle_hashes
-from eventlens.llm.groups import components, in_blocks
+from eventlens.llm.groups import components, in_blocks, settled
 from eventlens.llm.texts import WordCache, slices, whole_text
 
 #: N-grams that a task holds in one block.
@@ -232,7 +232,7 @@ def similar_groups(
     )
     least = F.min("id").over(W.partitionBy("digest")).alias("near")
     candidates = dealt.select("id", least).filter("id != near")
-    clusters = components(candidates)
+    clusters = components(settled(candidates))
     clusters = clusters.union(clusters.select("component", "component").distinct())
 
     sized = clusters.join(firsts.select(F.col("first").alias("id"), "n"), "id")

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from eventlens.llm.groups import settled
 from eventlens.llm.texts import slices, whole_text
 
 #: Odd factors of the rolling hashes, and a random value for each byte.
@@ -71,7 +72,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring starts in one bucket: text, bucket, content, first start and the one after the last."""
+    """Runs of neighbouring starts in one bucket: text, bucket, content, first start and number of starts."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     starts = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
     if len(data) < length:
@@ -89,7 +90,7 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     first, after = first[inside[first]], after[inside[first]]
     content = hashes.of(first, after + length - 1)
     at = starts[text[first]]
-    return text[first], bucket[first].view(np.int64), content.view(np.int64), first - at, after - at
+    return text[first], bucket[first].view(np.int64), (content >> np.uint64(32)).astype(np.int64), first - at, after - first
 
 
 def cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
@@ -120,19 +121,19 @@ def without_repeats(
             for start, run in slices(batch.column(1), 1_000_000):
                 found, *columns = stretches([t.encode() for t in run], length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[start + found]), *map(pa.array, columns)], ["id", "bucket", "content", "start", "after"]
+                    [pa.array(ids[start + found]), *map(pa.array, columns)], ["id", "bucket", "content", "start", "count"]
                 )
 
-    cover = texts.mapInArrow(sampled, "id long, bucket long, content long, start long, after long")
+    cover = texts.mapInArrow(sampled, "id long, bucket long, content long, start long, count long")
     bucket, content = W.partitionBy("bucket"), W.partitionBy("bucket", "content")
     ranked = cover.select(
-        "id", "start", "after",
+        "id", "start", (F.col("start") + F.col("count")).alias("after"),
         F.min("id").over(content).alias("first"),
         (F.min("id").over(bucket) < F.max("id").over(bucket)).alias("shared"),
         (F.min("content").over(bucket) < F.max("content").over(bucket)).alias("differ"),
     ).filter("shared and (first < id or differ)").select("id", "start", "after", (F.col("first") < F.col("id")).alias("settled"))
-    ranked = ranked.checkpoint()
-    settled = ranked.filter("settled").select("id", "start", (F.col("after") + length - 1).alias("end"))
+    ranked = settled(ranked)
+    whole_stretches = ranked.filter("settled").select("id", "start", (F.col("after") + length - 1).alias("end"))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,6 +145,7 @@ def without_repeats(
                 ])
                 raw = np.frombuffer(data.as_buffer(), np.uint8)
                 one, two = (StringHashes(raw, way).of(starts, starts + length).view(np.int64) for way in (0, 1))
+                two >>= 32  # 96 bits tell any number of strings apart, and half a value less has to travel
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(starts), ids[row])), pa.array(one), pa.array(two), pa.array(starts)],
                     ["id", "one", "two", "start"],
@@ -154,7 +156,7 @@ def without_repeats(
         suffixes, "id long, one long, two long, start long"
     )
     repeated = single.select("id", "start", F.min("id").over(W.partitionBy("one", "two")).alias("first")).filter("first < id")
-    spans = settled.union(repeated.select("id", "start", F.col("start") + length))
+    spans = whole_stretches.union(repeated.select("id", "start", F.col("start") + length))
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("struct<kept:binary,n_spans:long>")
