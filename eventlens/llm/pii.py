@@ -221,7 +221,7 @@ class Tagger:
 def all_spans(texts: list[str], tagger: Tagger | None, least: float = 0.95) -> list[list[tuple[Span, bool]]]:
     """Spans of each text, and whether a pattern found them.
 
-    A span of the tagger counts if each of its characters is at least so
+    A span of the tagger counts if its characters are on average at least so
     likely, it holds as many digits as its kind needs, and no pattern's span
     overlaps it.
     """
@@ -257,7 +257,7 @@ def all_spans(texts: list[str], tagger: Tagger | None, least: float = 0.95) -> l
             start, end = positions[first], positions[last] + 1
             digits = sum(c.isdigit() for c in text[start:end])
             enough = (kind == 1 and end - start >= 6) or (kind == 2 and digits >= 4) or (kind == 3 and 12 <= digits <= 19) or (kind == 4 and 9 <= digits <= 15)
-            sure = min(covered[p][2] for p in positions[first : last + 1]) >= least
+            sure = np.mean([covered[p][2] for p in positions[first : last + 1]]) >= least
             if enough and sure and not any(a < end and start < b for a, _, b in own):
                 result.append(((start, kind - 1, end), False))
         result.sort()
