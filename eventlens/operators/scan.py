@@ -58,11 +58,11 @@ class Running:
 class SizedBuckets:
     """Order-preserving buckets of a numeric column, sized from the data.
 
-    One aggregate pass reads the row count and the column's range; the range
-    is then cut into equal-width buckets, enough for about ``target_rows``
-    rows each when rows spread evenly, and never fewer than ``min_buckets``
-    (default: four per core of the cluster), so tasks stay bounded as the
-    data grows and small inputs still run in parallel.
+    One aggregate pass reads the row count, the column's range and some of its
+    quantiles. Each stretch between quantiles gets buckets in proportion to
+    its rows and is cut into equal widths: about ``target_rows`` rows each, and
+    never fewer than ``min_buckets`` in all (default: four per core). A few
+    values far away, such as wrong clocks, widen only the outermost stretch.
     """
 
     value: Column
@@ -71,12 +71,15 @@ class SizedBuckets:
 
     def resolve(self, df: DataFrame) -> Column:
         stats = df.agg(
-            F.count(F.lit(1)).alias("n"), F.min(self.value).alias("lo"), F.max(self.value).alias("hi")
+            F.count(F.lit(1)).alias("n"), F.min(self.value).alias("lo"), F.max(self.value).alias("hi"),
+            F.percentile_approx(self.value, list(QUANTILES), 100_000).alias("inner"),
         ).first()
         if stats is None or stats["lo"] is None:
             return F.lit(0).cast("long")
         floor_count = self.min_buckets or 4 * df.sparkSession.sparkContext.defaultParallelism
-        return even_buckets(self.value, int(stats["lo"]), int(stats["hi"]), stats["n"], self.target_rows, floor_count)
+        buckets = max(floor_count, math.ceil(stats["n"] / self.target_rows))
+        edges = [int(stats["lo"]), *map(int, stats["inner"]), int(stats["hi"]) + 1]
+        return stretched_buckets(self.value, edges, [0.0, *QUANTILES, 1.0], buckets)
 
 
 def even_buckets(value: Column, lo: int, hi: int, rows: int, target_rows: int, min_buckets: int) -> Column:
@@ -86,6 +89,22 @@ def even_buckets(value: Column, lo: int, hi: int, rows: int, target_rows: int, m
     return F.floor((value - F.lit(lo)) / F.lit(width)).cast("long")
 
 
+#: Shares of the rows at which stretches of buckets end.
+QUANTILES = (0.0001, 0.001, 0.01, 0.1, 0.9, 0.99, 0.999, 0.9999)
+
+
+def stretched_buckets(value: Column, edges: Sequence[int], shares: Sequence[float], buckets: int) -> Column:
+    """Number the buckets along ``value``: each stretch of ``edges`` has its share of them, of equal widths."""
+    number = F.lit(0).cast("long")
+    for low, high, before, upto in zip(edges, edges[1:], shares, shares[1:]):
+        if high > low:
+            width = math.ceil((high - low) / math.ceil((upto - before) * buckets))
+            inside = F.least(F.greatest(value - F.lit(low), F.lit(0)), F.lit(high - low))
+            # The edge itself opens the next stretch's first bucket.
+            number = number + F.ceil((inside + F.lit(1)) / F.lit(width)).cast("long")
+    return number
+
+
 def _agg(kind: str, c: Column) -> Column:
     if kind in ("sum", "count"):
         return F.sum(c)

@@ -103,7 +103,8 @@ def _runs_of_keys(frame: pd.DataFrame, keys: list[str]) -> list[tuple[int, int]]
     if frame.empty:
         return []
     k = frame[keys]
-    change = (k.ne(k.shift())).any(axis=1).to_numpy()
+    before = k.shift()
+    change = (k.ne(before) & ~(k.isna() & before.isna())).any(axis=1).to_numpy()  # nulls are one key
     change[0] = True
     starts = change.nonzero()[0].tolist()
     return list(zip(starts, [*starts[1:], len(frame)]))

@@ -10,7 +10,6 @@ job's sink committed, so it shows exactly what survived the restart.
 from __future__ import annotations
 
 import datetime as dt
-from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,37 +39,16 @@ FAR_FUTURE_TS = dt.datetime(9999, 12, 31, 23, 59, 59)
 DISORDER = "60 minutes"
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession):
-    """Start queries with at most four state partitions per core.
-
-    A stateful query keeps the shuffle partition count it started with (it
-    is stored in the checkpoint), and every micro-batch touches every state
-    partition; the session default of 200 is far more than a replay needs on
-    a small cluster, while a large cluster's own setting is kept.
-    """
-    key = "spark.sql.shuffle.partitions"
-    current = spark.conf.get(key)
-    cap = max(8, 4 * spark.sparkContext.defaultParallelism)
-    spark.conf.set(key, str(min(int(current), cap)))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, current)
-
-
 def _restarted(replays: list[Replay], start, checkpoint: str, markers: list[dict] | None) -> None:
     """Run to the end of the first half, stop, deliver the rest (and markers), resume."""
     for r in replays:
         r.deliver(0, r.groups // 2)
-    with _state_partitions(replays[0].spark):
-        run_to_end(start, checkpoint)
+    run_to_end(start, checkpoint)
     for i, r in enumerate(replays):
         r.deliver(r.groups // 2, r.groups)
         if markers is not None:
             r.finish(markers[i])
-    with _state_partitions(replays[0].spark):
-        run_to_end(start, checkpoint)
+    run_to_end(start, checkpoint)
 
 
 def _batch_writer(folder: str):
@@ -294,9 +272,9 @@ def stream_payment_reconcile(spark: SparkSession, base: str) -> DataFrame:
         p = watermarked(p.withColumn("event_ts", event_ts("ts_ms")), F.lit(True), "event_ts", DISORDER)
         both = a.unionByName(p)
         result = both.groupBy("order_id").applyInPandasWithState(
-            stateful.reconcile_orders(5_000, 24 * 3_600_000),
+            stateful.reconcile_orders(5_000),
             "order_id string, status string, app_ts_ms bigint, provider_ts_ms bigint",
-            "app_ts long, prov_ts long, done boolean",
+            "app_ts long, prov_ts long, app_done boolean, prov_done boolean",
             "append",
             "EventTimeTimeout",
         )
@@ -437,13 +415,23 @@ def current_upserted(versions: DataFrame, key: str) -> DataFrame:
 def stream_action_rule_match(spark: SparkSession, base: str) -> DataFrame:
     """User actions matched against the rule in force, with the previous action per user kept in state.
 
-    The rule table is joined as a static side, which Spark reads again in
-    every micro-batch, so rule changes apply without a restart.
+    Every micro-batch reads the rules again, so a rule added during the run
+    applies from the next micro-batch on, without a restart. A repeated
+    micro-batch replaces its own output.
     """
     job = job_folder(spark, "stream-rule-match")
     replay = Replay(spark, tables.user_actions(spark, base), "ts_ms", f"{job}/source")
     out = f"{job}/out"
-    rules_path = tables.table_path(base, "action_rules")
+
+    def match(actions: DataFrame, batch_id: int) -> None:
+        rules = validity_ranges(tables.action_rules(actions.sparkSession, base), "effective_from_ms", "rule_id")
+        cond = (
+            (actions["prev_action"] == rules["action1"]) & (actions["action"] == rules["action2"])
+            & (actions["ts_ms"] >= rules["effective_from_ms"])
+            & (rules["_valid_until"].isNull() | (actions["ts_ms"] < rules["_valid_until"]))
+        )
+        matched = actions.join(rules, cond).select("user_id", "action_id", "ts_ms", "rule_id", "action1", "action2")
+        matched.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     def start(ck):
         s = replay.stream().where(not_marker()).select("user_id", "action_id", "ts_ms", "action")
@@ -454,21 +442,10 @@ def stream_action_rule_match(spark: SparkSession, base: str) -> DataFrame:
             "append",
             "NoTimeout",
         ).where(F.col("prev_action").isNotNull())
-        rules = validity_ranges(spark.read.schema(tables.ACTION_RULES).parquet(rules_path), "effective_from_ms", "rule_id")
-        cond = (
-            (with_prev["prev_action"] == rules["action1"]) & (with_prev["action"] == rules["action2"])
-            & (with_prev["ts_ms"] >= rules["effective_from_ms"])
-            & (rules["_valid_until"].isNull() | (with_prev["ts_ms"] < rules["_valid_until"]))
-        )
-        matched = with_prev.join(rules, cond, "inner").select(
-            "user_id", "action_id", "ts_ms", "rule_id", "action1", "action2"
-        )
-        return matched.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck).trigger(
-            availableNow=True
-        ).start(out)
+        return with_prev.writeStream.foreachBatch(match).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
     _restarted([replay], start, f"{job}/checkpoint", None)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 # What each streaming job must leave in its sink: the batch result of the same job.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import col_of, micros
@@ -52,12 +52,13 @@ def last_value_per_key(df: DataFrame, key: str, value: str, order: Sequence[str]
 def single_member_documents(df: DataFrame, name: str, value: str, index: str, id_prefix: Column) -> DataFrame:
     """One JSON document per row, ``{<name>: <value>}``, with a stable id.
 
-    The id is the given prefix plus the row's position in its input split.
-    Re-running a failed task reads the same split in the same order, so a
-    retry produces the same ids and the store overwrites instead of adding.
+    The id is the given prefix plus a number among the rows that share it, by
+    their content. It depends on the rows alone, so a retry or a replay on
+    another cluster produces the same ids and the store overwrites.
     """
     doc = F.to_json(F.create_map(F.col(name), F.col(value)))
-    doc_id = F.concat_ws("-", id_prefix.cast("string"), F.monotonically_increasing_id().cast("string"))
+    number = F.row_number().over(Window.partitionBy(id_prefix).orderBy(name, value))
+    doc_id = F.concat_ws("-", id_prefix.cast("string"), number.cast("string"))
     return df.select(doc_id.alias("doc_id"), F.lit(index).alias("index"), doc.alias("doc"))
 
 

@@ -53,51 +53,41 @@ def previous_actions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     yield rows[["user_id", "action_id", "ts_ms", "action", "prev_action"]]
 
 
-def reconcile_orders(tolerance_ms: int, retention_ms: int):
+def reconcile_orders(tolerance_ms: int):
     """Reconcile one order's app and provider payments once the watermark has passed.
 
     The earliest row per side counts. When the watermark passes the earliest
-    time seen plus the tolerance, every row that could still match has
-    arrived: the order is reported once (matched, or one row per present
-    side) and a tombstone swallows later retries until ``retention_ms``.
+    unreported time plus the tolerance, every row that could still match has
+    arrived, and the order is reported: matched, or one row per present side.
+    A side that first appears after that gets its own row, however late it
+    comes. Each side is reported once; the state never expires, so a retry
+    is never taken for a new order.
     """
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        app, prov, done = (state.get if state.exists else (None, None, False))
-        wm = state.getCurrentWatermarkMs()
+        app, prov, app_done, prov_done = state.get if state.exists else (None, None, False, False)
         if state.hasTimedOut:
-            if done:
-                state.remove()
-                return
-            out = []
-            if app is not None and prov is not None and abs(app - prov) <= tolerance_ms:
-                out.append((key[0], "matched", app, prov))
+            new_app, new_prov = app is not None and not app_done, prov is not None and not prov_done
+            if new_app and new_prov and abs(app - prov) <= tolerance_ms:
+                out = [(key[0], "matched", app, prov)]
             else:
-                if app is not None:
-                    out.append((key[0], "left_only", app, None))
-                if prov is not None:
-                    out.append((key[0], "right_only", None, prov))
-            first = min(t for t in (app, prov) if t is not None)
-            state.update((app, prov, True))
-            state.setTimeoutTimestamp(max(first + retention_ms, wm + 1))
+                out = [(key[0], "left_only", app, None)] * new_app + [(key[0], "right_only", None, prov)] * new_prov
+            state.update((app, prov, app is not None, prov is not None))
             yield pd.DataFrame(out, columns=["order_id", "status", "app_ts_ms", "provider_ts_ms"]).astype(
                 {"app_ts_ms": "Int64", "provider_ts_ms": "Int64"}
             )
             return
-        if done:
-            for _ in batches:
-                pass
-            return
         for pdf in batches:
             for side, ts in zip(pdf["side"], pdf["ts_ms"]):
                 t = int(ts)
-                if side == "app":
+                if side == "app" and not app_done:
                     app = t if app is None else min(app, t)
-                else:
+                elif side != "app" and not prov_done:
                     prov = t if prov is None else min(prov, t)
-        first = min(t for t in (app, prov) if t is not None)
-        state.update((app, prov, False))
-        state.setTimeoutTimestamp(max(first + tolerance_ms, wm + 1))
+        state.update((app, prov, app_done, prov_done))
+        waiting = [t for t, done in ((app, app_done), (prov, prov_done)) if t is not None and not done]
+        if waiting:
+            state.setTimeoutTimestamp(max(min(waiting) + tolerance_ms, state.getCurrentWatermarkMs() + 1))
 
     return run
 

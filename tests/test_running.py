@@ -69,3 +69,17 @@ def test_periodic_pv_small_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert_same_multiset(got, periodic_brute_force(rows, 1000), "batches")
+
+
+def test_one_wrong_clock_leaves_buckets_small(spark):
+    from pyspark.sql import functions as F
+
+    from eventlens.operators.scan import SizedBuckets
+
+    century = 100 * 365 * 86_400_000
+    rows = spark.range(40_000).select((F.col("id") * 6_480).alias("t")).union(spark.sql(f"SELECT {century}L"))
+    number = SizedBuckets(F.col("t"), min_buckets=16).resolve(rows)
+    sizes = rows.groupBy(number.alias("b")).count().collect()
+    assert max(r["count"] for r in sizes) <= 2 * 40_000 / 16
+    ordered = [r.b for r in rows.select("t", number.alias("b")).orderBy("t").collect()]
+    assert ordered == sorted(ordered)

@@ -27,3 +27,35 @@ def test_stream_equals_batch(spark, odd, job, sql):
     want = rows_of_sql(duck(odd), sql)
     assert want
     assert_same_multiset(got, want, job.__name__)
+
+
+def test_late_side_and_retry_are_reported_once():
+    import pandas as pd
+
+    from eventlens.streaming.stateful import reconcile_orders
+
+    class State:
+        """Stands in for one order's state."""
+
+        exists, hasTimedOut, get, timeout = False, False, None, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def setTimeoutTimestamp(self, at):
+            self.timeout = at
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+    state, run, hour = State(), reconcile_orders(5_000), 3_600_000
+
+    def step(*rows):
+        state.hasTimedOut = not rows
+        batches = iter([pd.DataFrame(rows, columns=["side", "ts_ms"])])
+        return [s for out in run(("o",), batches, state) for s in out["status"]]
+
+    assert step(("app", 8 * hour)) == [] and step() == ["left_only"]
+    state.timeout = None
+    assert step(("app", 58 * hour)) == [] and state.timeout is None
+    assert step(("provider", 26 * hour)) == [] and step() == ["right_only"]

@@ -99,3 +99,12 @@ def test_groups_spanning_arrow_batches(spark):
     for i in range(7):
         want_co.setdefault((f"k{i}", 0), [0, 0])[1] += 1
     assert co_rows == sorted((k, w, a, b) for (k, w), (a, b) in want_co.items())
+
+
+def test_null_keys_form_one_group():
+    import pandas as pd
+
+    from eventlens.operators.udfs import _whole_groups
+
+    batches = [pd.DataFrame({"k": [None, None, None]}), pd.DataFrame({"k": [None, "a", "a"]})]
+    assert [len(g) for g in _whole_groups(iter(batches), ["k"])] == [4, 2]
