@@ -133,7 +133,7 @@ class PrefixTree:
         shared = int(differs[0]) if len(differs) else short
         ends = [i for i in order if len(self.sets[i]) == depth + shared]
         sizes = [len(self.sets[i]) for i in order]
-        return a[:shared], ends, (order[len(ends) :], depth + shared), min(sizes), max(sizes)
+        return a[:shared], ends, [order[len(ends) :], depth + shared], min(sizes), max(sizes)
 
     def similar(self, probe: np.ndarray, universe: int, percent: int) -> Iterator[int]:
         """Numbers of the sets whose Jaccard index with ``probe`` reaches ``percent``."""
@@ -151,8 +151,9 @@ class PrefixTree:
             for i in ends:
                 if 100 * common >= percent * (len(probe) + depth - common):
                     yield i
-            if below[0]:
-                stack.extend((node, depth, common) for node in self._children(*below))
+            if len(below) == 2:  # built when first reached, then kept
+                below.append(self._children(*below))
+            stack.extend((node, depth, common) for node in below[2])
 
 
 def joined(ids: np.ndarray, sets: list[np.ndarray], own: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -164,7 +165,8 @@ def joined(ids: np.ndarray, sets: list[np.ndarray], own: np.ndarray, percent: in
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(names))
     ends = np.cumsum([len(s) for s in sets])
     ranked = [np.sort(part) for part in np.split(rank[places], ends[:-1])]
-    tree, root, links, groups = PrefixTree(ranked), list(range(len(sets))), [], len(sets)
+    tree, root, links = PrefixTree(ranked), list(range(len(sets))), []
+    members = [1] * len(sets)
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -172,14 +174,20 @@ def joined(ids: np.ndarray, sets: list[np.ndarray], own: np.ndarray, percent: in
             i = root[i]
         return i
 
+    # Once a good part of the sets is connected, only the others look for links: a link has two
+    # ends, so those into that part are found from outside, and those inside it no longer matter.
+    settled_part = None
     for i, probe in enumerate(ranked):
-        if groups == 1:
-            break
+        if settled_part is not None and top(i) == top(settled_part):
+            continue
         for j in tree.similar(probe, len(names), percent):
-            if (own[i] != own[j] or not across) and top(i) != top(j):
-                root[top(i)] = top(j)
+            a, b = top(i), top(j)
+            if a != b and (own[i] != own[j] or not across):
+                root[a] = b
+                members[b] += members[a]
                 links.append((int(ids[i]), int(ids[j])))
-                groups -= 1
+        if settled_part is None and members[top(i)] > len(sets) // 8:
+            settled_part = i
     return links
 
 
