@@ -3,8 +3,8 @@
 Exact, in two steps. First, candidates: the hashed n-grams are cut into more
 ranges than two similar sets can differ in, so similar sets agree on all of
 some range, and a digest of each range brings them together. A single common
-phrase does not. Then each connected group of candidates is joined by a
-prefix tree: the sets, in one global order, share their beginnings in the
+phrase does not. Connected candidates are parted once more by their rarest
+n-grams. Then each group that is left is joined by a prefix tree: the sets, in one global order, share their beginnings in the
 tree, a set walks down it counting common n-grams once per shared beginning,
 and a branch is left as soon as what remains cannot reach the threshold.
 
@@ -103,62 +103,105 @@ class Ranges:
         return [np.concatenate(parts) if parts else np.zeros(0, np.int64) for parts in found]
 
 
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of each of several runs, one run after another."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 class PrefixTree:
     """Sets in one global order, with shared beginnings stored once.
 
-    A node is (elements, sets that end here, children, smallest and largest
-    set below it).
+    Nodes are numbered level by level, so that a level is searched at once and
+    the children of a node are neighbours.
     """
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
         order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
-        self.roots = self._children(order, 0)
-
-    def _children(self, order: list[int], depth: int) -> list[tuple]:
-        nodes, start = [], 0
-        while start < len(order):
-            head = self.sets[order[start]][depth]
-            end = start + 1
-            while end < len(order) and self.sets[order[end]][depth] == head:
-                end += 1
-            nodes.append(self._node(order[start:end], depth))
-            start = end
-        return nodes
-
-    def _node(self, order: list[int], depth: int) -> tuple:
-        a, b = self.sets[order[0]][depth:], self.sets[order[-1]][depth:]
-        short = min(len(a), len(b))
-        differs = np.flatnonzero(a[:short] != b[:short])
-        shared = int(differs[0]) if len(differs) else short
-        ends = [i for i in order if len(self.sets[i]) == depth + shared]
-        sizes = [len(self.sets[i]) for i in order]
-        return a[:shared], ends, [order[len(ends) :], depth + shared], min(sizes), max(sizes)
-
-    def similar(self, probe: np.ndarray, universe: int, percent: int) -> Iterator[int]:
+        self.order, sets = np.array(order), [sets[i] for i in order]
+        sizes = np.array([len(s) for s in sets])
+        self.elements, begin = np.concatenate(sets), np.cumsum(sizes) - sizes
+        shared = np.zeros(len(sets), np.int64)  # with the next set in order
+        for i, (a, b) in enumerate(zip(sets, sets[1:])):
+            short = min(len(a), len(b))
+            differs = a[:short] != b[:short]
+            shared[i] = differs.argmax() if differs.any() else short
+        nodes, ranges = [], [(0, len(sets), 0)]
+        for low, high, above in ranges:  # grows while it is read
+            depth = int(shared[low : high - 1].min()) if high - low > 1 else int(sizes[low])
+            whole = low + int(np.count_nonzero(sizes[low:high] == depth))
+            cuts = [whole, *(np.flatnonzero(shared[whole : high - 1] == depth) + whole + 1).tolist(), high] if whole < high else []
+            smallest, largest = int(sizes[low:high].min()), int(sizes[low:high].max())
+            nodes.append((begin[low] + above, depth - above, depth, smallest, largest, low, whole - low, len(ranges), max(len(cuts) - 1, 0)))
+            ranges.extend((a, b, depth) for a, b in zip(cuts, cuts[1:]))
+        (self.start, self.length, self.depth, self.smallest, self.largest,
+         self.ends, self.ending, self.child, self.children) = np.array(nodes, np.int64).T
+
+    def similar(self, probe: np.ndarray, universe: int, percent: int) -> np.ndarray:
         """Numbers of the sets whose Jaccard index with ``probe`` reaches ``percent``."""
-        member = np.zeros(universe + 1, bool)
-        member[probe] = True
-        stack = [(node, 0, 0) for node in self.roots]
-        while stack:
-            (elements, ends, below, smallest, largest), depth, common = stack.pop()
-            common += int(np.count_nonzero(member[elements]))
-            depth += len(elements)
-            left = len(probe) - int(np.searchsorted(probe, elements[-1], side="right"))
-            most = common + min(left, largest - depth)
-            if 100 * most < percent * (len(probe) + max(smallest, most) - most):
-                continue
-            for i in ends:
-                if 100 * common >= percent * (len(probe) + depth - common):
-                    yield i
-            if len(below) == 2:  # built when first reached, then kept
-                below.append(self._children(*below))
-            stack.extend((node, depth, common) for node in below[2])
+        below = np.zeros(universe + 1, np.int64)
+        below[probe + 1] = 1
+        member = below[1:].astype(bool)
+        below = np.cumsum(below)  # elements of the probe before each place in the order
+        node, common, found = np.zeros(1, np.int64), np.zeros(1, np.int64), []
+        while len(node):
+            length, depth = self.length[node], self.depth[node]
+            hits = np.concatenate([[0], np.cumsum(member[self.elements[_spread(self.start[node], length)]])])
+            ends = np.cumsum(length)
+            common = common + hits[ends] - hits[ends - length]
+            last = self.elements[self.start[node] + np.maximum(length, 1) - 1]
+            left = len(probe) - np.where(length > 0, below[last + 1], 0)
+            most = common + np.minimum(left, self.largest[node] - depth)
+            near = 100 * most >= percent * (len(probe) + np.maximum(self.smallest[node], most) - most)
+            node, common, depth = node[near], common[near], depth[near]
+            whole = node[100 * common >= percent * (len(probe) + depth - common)]
+            found.append(self.order[_spread(self.ends[whole], self.ending[whole])])
+            common = np.repeat(common, self.children[node])
+            node = _spread(self.child[node], self.children[node])
+        return np.concatenate(found)
+
+
+def separate(sets: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
+    """Split sets into groups that no link can cross; gives the set numbers of each group of two or more.
+
+    With the rarest elements first, similar sets share one of the few elements
+    that either may lack. Texts around one common passage have only that
+    passage in common, so they part here. A part is split again by what is
+    rare within it, until it holds together.
+    """
+    waiting = [np.arange(len(sets))]
+    while waiting:
+        group = waiting.pop()
+        sizes = np.array([len(sets[i]) for i in group])
+        text = np.repeat(np.arange(len(group)), sizes)
+        _, element, counts = np.unique(np.concatenate([sets[i] for i in group]), return_inverse=True, return_counts=True)
+        order = np.lexsort((element, counts[element], text))
+        place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        rare = place <= (sizes * (100 - percent) // 100)[text]
+        element, text = element[order][rare], text[rare]
+        label, before = np.arange(len(group)), None
+        while before is None or (label != before).any():
+            before, least = label, np.full(len(counts), len(group))
+            np.minimum.at(least, element, label[text])
+            label = label.copy()
+            np.minimum.at(label, text, least[element])
+            label = label[label]
+        order = np.argsort(label, kind="stable")
+        found = np.split(group[order], np.flatnonzero(np.diff(label[order])) + 1)
+        if len(found) == 1 and len(group) > 1:
+            yield group
+        waiting += [part for part in found if 1 < len(part) < len(group)]
 
 
 def joined(ids: np.ndarray, sets: list[np.ndarray], own: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets, without those between sets already connected."""
     across = len(np.unique(own)) > 1
+    return [
+        link for part in separate(sets, percent)
+        for link in _joined(ids[part], [sets[i] for i in part], own[part], percent, across)
+    ]
+
+
+def _joined(ids: np.ndarray, sets: list[np.ndarray], own: np.ndarray, percent: int, across: bool) -> list[tuple[int, int]]:
     names, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # Common n-grams first, so that sets share long beginnings.
     rank = np.empty(len(names), np.int64)
@@ -180,7 +223,7 @@ def joined(ids: np.ndarray, sets: list[np.ndarray], own: np.ndarray, percent: in
     for i, probe in enumerate(ranked):
         if settled_part is not None and top(i) == top(settled_part):
             continue
-        for j in tree.similar(probe, len(names), percent):
+        for j in tree.similar(probe, len(names), percent).tolist():
             a, b = top(i), top(j)
             if a != b and (own[i] != own[j] or not across):
                 root[a] = b

@@ -213,3 +213,21 @@ def test_digest_columns(spark, sf001):
     text = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").first().text
     assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     assert os.path.exists(os.environ["TOKENIZER_DIR"])
+
+
+def test_joined_sets_are_connected_as_by_brute_force():
+    random = np.random.default_rng(1)
+    bases = [random.choice(200, size, replace=False) for size in (1, 9, 25, 40)]
+    sets = [np.unique(np.append(bases[i % 4], random.integers(0, 200, i % 5))).astype(np.uint64) for i in range(60)]
+    similar = [
+        (i, j) for i in range(60) for j in range(i)
+        if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))
+    ]
+
+    def groups(links):
+        group = list(range(60))
+        for a, b in links:
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        return group
+
+    assert similar and groups(ngram_join.joined(np.arange(60), sets, np.zeros(60), 80)) == groups(similar)
