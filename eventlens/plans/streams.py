@@ -1,10 +1,11 @@
 """Streaming jobs, replayed from the tables with a stop and a restart midway.
 
-Each job reads its input through a ``Replay`` (arrival-ordered files read a
-group per trigger), runs with ``availableNow`` until it has consumed the
-first half, stops, gets the second half plus the end-of-input marker, and
-resumes from the same checkpoint. The returned DataFrame reads what the
-job's sink committed, so it shows exactly what survived the restart.
+Each job reads its input through a ``Replay``, which delivers the table in
+arrival-ordered groups. After each group, and after the end-of-input markers,
+the job resumes from its checkpoint with ``availableNow`` and stops. Watermark
+delays are measured, so they cover the whole disorder of the input. The
+returned DataFrame reads what the job's sink committed, so it shows exactly
+what survived the restarts.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import space_tokens
@@ -33,22 +34,23 @@ from eventlens.streaming import stateful
 from eventlens.streaming.replay import END_MARKER, FAR_FUTURE_MS, Replay, not_marker, run_to_end, watermarked
 
 FAR_FUTURE_TS = dt.datetime(9999, 12, 31, 23, 59, 59)
-# Covers the disorder of the feeds: rows arrive up to about 30 minutes behind
-# the newest event time already seen (31.2 minutes measured on the largest
-# sample), so an hour leaves room and drops nothing.
-DISORDER = "60 minutes"
 
 
 def _restarted(replays: list[Replay], start, checkpoint: str, markers: list[dict] | None) -> None:
-    """Run to the end of the first half, stop, deliver the rest (and markers), resume."""
-    for r in replays:
-        r.deliver(0, r.groups // 2)
-    run_to_end(start, checkpoint)
-    for i, r in enumerate(replays):
-        r.deliver(r.groups // 2, r.groups)
-        if markers is not None:
-            r.finish(markers[i])
-    run_to_end(start, checkpoint)
+    """Deliver group after group; after each, resume the query from its checkpoint and stop it at the end.
+
+    The watermark moves at the end of the micro-batch that reads the markers,
+    and state is released by the one after it, so markers are sent twice.
+    """
+    for number in range(max(r.groups for r in replays)):
+        for r in replays:
+            if number < r.groups:
+                r.deliver(number)
+        run_to_end(start, checkpoint)
+    for _ in range(2 if markers else 0):
+        for r, marker in zip(replays, markers):
+            r.finish(marker)
+        run_to_end(start, checkpoint)
 
 
 def _batch_writer(folder: str):
@@ -120,7 +122,7 @@ def stream_union_all(spark: SparkSession, base: str) -> DataFrame:
     table = Replay(spark, tables.clicks(spark, base), "received_at", f"{job}/table")
     raw = tables.raw_lines(spark, base).where(F.col("channel").isin(list(CLICK_LAYOUTS)))
     lines = Replay(spark, raw, "received_at", f"{job}/lines")
-    out = f"{job}/out"
+    out, delay = f"{job}/out", table.delay()
 
     def start(ck):
         a = table.stream().where(not_marker()).select("user", "url", "ts_ms")
@@ -129,8 +131,8 @@ def stream_union_all(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("status") == OK)
             .select("user", "url", "ts_ms")
         )
-        a = a.withColumn("event_ts", event_ts("ts_ms")).withWatermark("event_ts", DISORDER)
-        b = b.withColumn("event_ts", event_ts("ts_ms")).withWatermark("event_ts", DISORDER)
+        a = a.withColumn("event_ts", event_ts("ts_ms")).withWatermark("event_ts", delay)
+        b = b.withColumn("event_ts", event_ts("ts_ms")).withWatermark("event_ts", delay)
         merged = a.unionByName(b).drop("event_ts")
         return merged.writeStream.format("parquet").option("checkpointLocation", ck).trigger(
             availableNow=True
@@ -140,10 +142,10 @@ def stream_union_all(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("user string, url string, ts_ms bigint").parquet(out)
 
 
-def _url_clicks(replay: Replay) -> DataFrame:
+def _url_clicks(replay: Replay, delay: str) -> DataFrame:
     """URL clicks with event time and the disorder watermark; marker rows move the watermark, then go."""
     s = replay.stream().withColumn("event_ts", event_ts("ts_ms"))
-    return watermarked(s, F.col("url").isNotNull() & F.col("ts_ms").isNotNull(), "event_ts", DISORDER)
+    return watermarked(s, F.col("url").isNotNull() & F.col("ts_ms").isNotNull(), "event_ts", delay)
 
 
 def _sliding_counts(s: DataFrame) -> DataFrame:
@@ -154,10 +156,10 @@ def stream_url_view_count(spark: SparkSession, base: str) -> DataFrame:
     """Page views per URL in sliding 10 s / 5 s windows, appended once each window closes."""
     job = job_folder(spark, "stream-url-views")
     replay = Replay(spark, tables.clicks(spark, base), "received_at", f"{job}/source")
-    out = f"{job}/out"
+    out, delay = f"{job}/out", replay.delay()
 
     def start(ck):
-        counts = _sliding_counts(_url_clicks(replay)).select(
+        counts = _sliding_counts(_url_clicks(replay, delay)).select(
             "url", "count",
             F.unix_millis(F.col("window.start")).alias("window_start"),
             F.unix_millis(F.col("window.end")).alias("window_end"),
@@ -171,31 +173,29 @@ def stream_url_view_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_top_urls_restart(spark: SparkSession, base: str) -> DataFrame:
-    """Top two URLs per sliding 10 s / 5 s window from two chained streaming aggregations."""
+    """Top two URLs per sliding 10 s / 5 s window of a stream.
+
+    A window's counts are all released by the micro-batch that closes it, so
+    that batch ranks them and no state beyond the counts is kept.
+    """
     job = job_folder(spark, "stream-top-urls")
     replay = Replay(spark, tables.clicks(spark, base), "received_at", f"{job}/source")
-    out = f"{job}/out"
+    out, delay = f"{job}/out", replay.delay()
 
-    def start(ck):
-        counts = _sliding_counts(_url_clicks(replay))
-        ranked = counts.groupBy("window").agg(
-            F.slice(
-                F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("neg"), "url", "count"))), 1, 2
-            ).alias("top")
-        )
-        rows = ranked.select("window", F.posexplode("top").alias("pos", "e")).select(
+    def rank(counts: DataFrame, batch_id: int) -> None:
+        best = Window.partitionBy("window").orderBy(F.desc("count"), "url")
+        top = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= 2).select(
             F.unix_millis(F.col("window.start")).alias("window_start"),
-            F.unix_millis(F.col("window.end")).alias("window_end"),
-            (F.col("pos") + 1).cast("int").alias("rank"),
-            F.col("e.url").alias("url"),
-            F.col("e.count").alias("count"),
+            F.unix_millis(F.col("window.end")).alias("window_end"), "rank", "url", "count",
         )
-        return rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck).trigger(
-            availableNow=True
-        ).start(out)
+        top.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    def start(ck):
+        counts = _sliding_counts(_url_clicks(replay, delay))
+        return counts.writeStream.foreachBatch(rank).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
     _restarted([replay], start, f"{job}/checkpoint", [_click_marker()])
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def stream_late_url_count(spark: SparkSession, base: str) -> DataFrame:
@@ -263,13 +263,13 @@ def stream_payment_reconcile(spark: SparkSession, base: str) -> DataFrame:
     job = job_folder(spark, "stream-reconcile")
     app = Replay(spark, tables.app_payments(spark, base), "ts_ms", f"{job}/app")
     prov = Replay(spark, tables.provider_payments(spark, base), "ts_ms", f"{job}/provider")
-    out = f"{job}/out"
+    out, delays = f"{job}/out", (app.delay(), prov.delay())
 
     def start(ck):
         a = app.stream().select("order_id", F.lit("app").alias("side"), "ts_ms", END_MARKER)
         p = prov.stream().select("order_id", F.lit("provider").alias("side"), "ts_ms", END_MARKER)
-        a = watermarked(a.withColumn("event_ts", event_ts("ts_ms")), F.lit(True), "event_ts", DISORDER)
-        p = watermarked(p.withColumn("event_ts", event_ts("ts_ms")), F.lit(True), "event_ts", DISORDER)
+        a = watermarked(a.withColumn("event_ts", event_ts("ts_ms")), F.lit(True), "event_ts", delays[0])
+        p = watermarked(p.withColumn("event_ts", event_ts("ts_ms")), F.lit(True), "event_ts", delays[1])
         both = a.unionByName(p)
         result = both.groupBy("order_id").applyInPandasWithState(
             stateful.reconcile_orders(5_000),
@@ -291,10 +291,10 @@ def stream_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """Order creations matched to payments as they arrive, or timed out when 15 min of event time pass."""
     job = job_folder(spark, "stream-order-timeouts")
     replay = Replay(spark, tables.orders(spark, base), "received_at", f"{job}/source")
-    out = f"{job}/out"
+    out, delay = f"{job}/out", replay.delay()
 
     def start(ck):
-        s = watermarked(replay.stream().withColumn("event_ts", event_ts("ts_ms")), F.lit(True), "event_ts", DISORDER)
+        s = watermarked(replay.stream().withColumn("event_ts", event_ts("ts_ms")), F.lit(True), "event_ts", delay)
         s = s.select("order_id", "user_id", "event_type", "ts_ms", "event_id", "event_ts")
         result = s.groupBy("order_id").applyInPandasWithState(
             stateful.order_timeouts(900_000),
@@ -350,12 +350,12 @@ def stream_interval_join(spark: SparkSession, base: str) -> DataFrame:
     job = job_folder(spark, "stream-interval-join")
     orders = Replay(spark, tables.orders(spark, base), "received_at", f"{job}/orders")
     clicks = Replay(spark, tables.clicks(spark, base), "received_at", f"{job}/clicks")
-    out = f"{job}/out"
+    out, delays = f"{job}/out", (orders.delay(), clicks.delay())
 
     def start(ck):
         creates = (F.col("event_type") == "create") & F.col("user_id").isNotNull()
         o = (
-            watermarked(orders.stream().withColumn("order_ts", event_ts("ts_ms")), creates, "order_ts", DISORDER)
+            watermarked(orders.stream().withColumn("order_ts", event_ts("ts_ms")), creates, "order_ts", delays[0])
             .select(F.col("user_id").alias("o_user"), "order_id", F.col("ts_ms").alias("order_ts_ms"), "order_ts")
             .withColumn("o_bucket", F.explode(F.sequence(
                 F.floor((F.col("order_ts_ms") - 5_000) / 15_000).cast("long"),
@@ -363,7 +363,7 @@ def stream_interval_join(spark: SparkSession, base: str) -> DataFrame:
         )
         timed = F.col("user").isNotNull() & F.col("ts_ms").isNotNull()
         c = (
-            watermarked(clicks.stream().withColumn("click_ts", event_ts("ts_ms")), timed, "click_ts", DISORDER)
+            watermarked(clicks.stream().withColumn("click_ts", event_ts("ts_ms")), timed, "click_ts", delays[1])
             .select(F.col("user").alias("c_user"), "click_id", "url", F.col("ts_ms").alias("click_ts_ms"), "click_ts")
             .withColumn("c_bucket", F.floor(F.col("click_ts_ms") / 15_000).cast("long"))
         )
