@@ -79,25 +79,23 @@ class BytePairCodec:
         # given up is never reached again and the work stays linear.
         ranks, fitting, longest = self.ranks, self.fitting, self.automaton.longest_prefix
         found: list[str] = []
-        before = ""
-        start, end, size = 0, longest(piece), len(piece)
-        while start < size:
-            token = piece[start:end]
-            if not token:
-                token = found.pop()
-                before = found[-1] if found else ""
-                start, end = start - len(token), start - 1
-            elif token in ranks and fitting[before, token]:
+        before, rest = "", piece
+        end = longest(rest)
+        while rest:
+            while end and not ((token := rest[:end]) in ranks and fitting[before, token]):
+                end -= 1
+            if end:
                 found.append(token)
-                before = token
-                start = end
-                end += longest(piece[start:])
+                before, rest = token, rest[end:]
+                end = longest(rest)
             else:
-                end -= 1
+                rest, end = before + rest, len(before) - 1
+                found.pop()
+                before = found[-1] if found else ""
         return found
 
     def _encode_piece(self, piece: str) -> bytes:
-        tokens = self.tokens(piece.encode().decode("latin-1"))
+        tokens = self.tokens(piece if piece.isascii() else piece.encode().decode("latin-1"))
         return array("i", map(self.ranks.__getitem__, tokens)).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
@@ -148,6 +146,21 @@ def encode(text: Column | str, rank_file: bytes, pattern: str = SPLIT_PATTERN) -
     return ids.asNondeterministic()(whole_text(text))
 
 
+def round_trip(text: Column | str, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """Struct of each text's token ids and the bytes that they decode to.
+
+    Both come from one Python worker, which keeps one copy of the vocabulary.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def coded(texts: pa.Array) -> pa.Array:
+        codec = _codec(rank_file, pattern)
+        ids = lists([codec.encode(text) for _, run in slices(texts) for text in run])
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+    return coded.asNondeterministic()(whole_text(text))
+
+
 def decode(ids: Column | str, rank_file: bytes) -> Column:
     """The UTF-8 bytes that each array of token ids stands for."""
 

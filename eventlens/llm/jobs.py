@@ -27,12 +27,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 def byte_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Encode every document by byte-level BPE, decode the ids, and digest both."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = documents(spark, base).select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
-    return encoded.select(
+    coded = documents(spark, base).select("doc_id", byte_bpe.round_trip("text", ranks).alias("c")).select("doc_id", "c.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

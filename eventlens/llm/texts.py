@@ -23,18 +23,23 @@ def whole_text(column: str | Column = "text") -> Column:
 class WordCache(dict):
     """Results of a function of a word, kept up to a number of words.
 
-    Text repeats most of its words, so a lookup replaces most calls. The
-    cache is emptied when full, which bounds a worker's memory.
+    Text repeats most of its words, so a lookup replaces most calls. When the
+    cache is full, its words become the older half, and those met again move
+    back. Frequent words stay that way, and a worker's memory is bounded by
+    twice the limit.
     """
 
-    def __init__(self, compute: Callable[[str], object], limit: int = 400_000):
+    def __init__(self, compute: Callable[[str], object], limit: int = 150_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, word: str) -> object:
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self.compute(word)
         if len(word) <= 64:
             self[word] = value
         return value

@@ -10,6 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer, models
 
 from eventlens.llm import byte_bpe, fingerprints, jobs, ngram_join, packing, pii, quality, substrings, toxicity, unigram
+from eventlens.llm.texts import WordCache
 
 WORDS = "the of and river stone cloud paper light green over under seven maps drift".split()
 
@@ -44,6 +45,17 @@ def test_byte_tokens_equal_the_library_and_decode(spark, odd_rows):
     for row in found:
         assert row.ids == library.encode_ordinary(texts[row.doc_id])
         assert bytes(row.back).decode() == texts[row.doc_id]
+    both = odd_rows.select("doc_id", byte_bpe.round_trip("text", ranks).alias("c")).select("doc_id", "c.*").collect()
+    assert [(r.doc_id, r.ids, r.decoded) for r in both] == [(r.doc_id, r.ids, r.back) for r in found]
+
+
+def test_word_cache_keeps_frequent_words():
+    computed = []
+    cache = WordCache(lambda word: computed.append(word) or len(word), limit=4)
+    for i in range(50):
+        assert (cache["often"], cache[f"once{i}"]) == (5, len(f"once{i}"))
+        assert len(cache) + len(cache.older) <= 8
+    assert computed.count("often") == 1
 
 
 def test_unigram_counts_equal_the_library():
@@ -163,7 +175,10 @@ def test_tagger_slopes_and_learning():
         assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(slopes[name][place], abs=1e-6)
     # Made-up numbers: the tagger learns to find phones without their plus sign.
     pick = random.Random(7)
-    phone = lambda: f"1 ({pick.randrange(200, 999)}) 555-{pick.randrange(1000, 9999)}"
+
+    def phone():
+        return f"1 ({pick.randrange(200, 999)}) 555-{pick.randrange(1000, 9999)}"
+
     texts = [" ".join(pick.choices(WORDS, k=8)) + f" +{phone()} " + " ".join(pick.choices(WORDS, k=8)) for _ in range(200)]
     rows = [row for t in texts for row in pii.training_windows(t, random_)]
     tagger = pii.Tagger()
