@@ -114,14 +114,14 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the row that follows by an integer key; the first follows the last.
 
-    Rows are dealt to ranges of the key of about equal size. The first row of
-    each range also goes to the range before it, so each range is finished on
-    its own. Rows without a key come first; rows of equal keys follow each
+    Rows are dealt to ranges of the key of about equal size, several for each
+    task. The first row of each range also goes to the range before it, so
+    each range is finished on its own. Rows without a key come first; rows of equal keys follow each
     other by their columns.
     """
     spark = docs.sparkSession
     order = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / ranges for i in range(1, ranges)] or [0.5]
     edges = np.unique(docs.select(F.percentile_approx(order, shares, 10 * ranges)).first()[0] or [])
 
@@ -129,7 +129,7 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     def range_of(keys: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(edges, keys.to_numpy(), side="right").astype(np.int32))
 
-    # One row for each range; their number is that of the shuffle partitions.
+    # One row for each range; their number is four times that of the shuffle partitions.
     firsts = docs.select(order.alias("k")).groupBy(range_of("k").alias("r")).agg(F.min("k")).orderBy("r").collect()
     before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
 
@@ -139,10 +139,10 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
         also = map(before.get, keys.to_pylist())
         return pa.array([[r] if b is None else [r, b] for r, b in zip(own, also)], pa.list_(pa.int32()))
 
-    dealt = (
-        docs.select(key, *columns, order.alias("_order"))
-        .select("*", F.posexplode(ranges_of("_order")).alias("_ahead", "_range"))
-        .repartitionByRange(ranges, "_range")
+    # The window deals the rows by range itself. Dealing them in order would first take a sample,
+    # for which all columns are computed once more.
+    dealt = docs.select(key, *columns, order.alias("_order")).select(
+        "*", F.posexplode(ranges_of("_order")).alias("_ahead", "_range")
     )
     window = W.partitionBy("_range").orderBy("_ahead", "_order", *columns)
     following = [F.lead(c).over(window).alias(f"next_{c}") for c in columns]
