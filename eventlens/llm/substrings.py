@@ -88,9 +88,10 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(edge)
     after = np.append(first[1:], len(bucket))
     first, after = first[inside[first]], after[inside[first]]
+    # All 64 bits: equal contents count as equal text, and a bucket can hold many different ones.
     content = hashes.of(first, after + length - 1)
     at = starts[text[first]]
-    return text[first], bucket[first].view(np.int64), (content >> np.uint64(32)).astype(np.int64), first - at, after - first
+    return text[first], bucket[first].view(np.int64), content.view(np.int64), first - at, after - first
 
 
 def cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:

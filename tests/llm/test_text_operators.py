@@ -201,6 +201,14 @@ def test_passages_of_earlier_documents_go(odd_rows):
         assert (found[key].n_bytes, found[key].n_removed, found[key].rest.kept) == (len(data), gone.sum(), "x")
 
 
+def test_different_text_beside_a_shared_passage_stays(spark):
+    # Made-up letters, chosen so that half of each stretch's 64-bit hash is equal.
+    passage = "the ferry leaves the northern pier at dawn and returns before the tide"
+    rows = spark.createDataFrame([(1, "ohxwfmcflckv" + passage), (2, "gdksrfeaewaf" + passage)], "doc_id long, text string")
+    kept = {r.doc_id: bytes(r.kept).decode() for r in substrings.without_repeats(rows).collect()}
+    assert kept == {1: "ohxwfmcflckv" + passage, 2: "gdksrfeaewaf"}
+
+
 @pytest.mark.parametrize("percent", [50, 85])
 def test_similar_sets_link(spark, percent):
     pick = random.Random(percent)
