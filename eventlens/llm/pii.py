@@ -2,12 +2,11 @@
 
 Plain forms are found by pattern and check digit, and always reported. A
 character-level tagger adds forms that the patterns miss, such as a phone
-number without its plus sign. It is a bidirectional LSTM whose outputs a
-linear-chain CRF ties together, trained on spans that the patterns found and
-on disguised copies of them. Every kind holds a digit or an at sign, so the
-tagger reads the text around those characters and nothing is lost elsewhere.
-It reads in overlapping windows; each character keeps the tag from the window
-in which it stands furthest from an edge.
+number without its plus sign or an address with a written-out at sign. It is a
+bidirectional LSTM whose outputs a linear-chain CRF ties together, trained on
+spans that the patterns found and on disguised copies of them. It reads every
+text from end to end in overlapping windows; each character keeps the tag from
+the window in which it stands furthest from an edge.
 
 Null and empty texts hold no personal data.
 """
@@ -33,6 +32,11 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TRIGGER = re.compile(r"[0-9@]+")
 
+#: Ways to write an at sign that the patterns miss.
+AT_SIGNS = (" at ", "(at)", "[at]", " (at) ", " [at] ", " @ ")
+#: Disguised copies of each text to learn from.
+COPIES = 4
+
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
 
@@ -70,33 +74,40 @@ def plain_spans(text: str) -> list[Span]:
 
 
 # Characters by shape: a digit, a letter by case, white space, any other mark as it is.
+# The word "at" has a shape of its own, for it can stand for the at sign.
 MARKS = "0aA \n" + "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-PAD, OTHER = len(MARKS), len(MARKS) + 1
+PAD, OTHER, AT = range(len(MARKS), len(MARKS) + 3)
+AT_WORD = re.compile(r"\bat\b", re.IGNORECASE)
 SHAPES = np.array([
     MARKS.index("0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c)
     if c.isalnum() or c in MARKS else OTHER for c in map(chr, range(128))
-] + [MARKS.index("a")])
+] + [MARKS.index("a")], np.uint8)
 #: Characters that the tagger reads at once, and between the starts of two windows.
 WINDOW, STRIDE = 64, 32
+#: Characters at each end of a window that a neighbouring window sees better.
+EDGE = (WINDOW - STRIDE) // 2
 
 
 def shapes(text: str) -> np.ndarray:
-    return SHAPES[np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), 128)]
+    found = SHAPES[np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), 128)]
+    for m in AT_WORD.finditer(text):
+        found[m.start() : m.end()] = AT
+    return found
+
+
+def _windows(length: int) -> np.ndarray:
+    """Starts of the windows whose middles, and the first one's beginning, cover a text."""
+    return np.arange(0, max(length - EDGE, min(length, 1)), STRIDE)
 
 
-def _windows(text: str) -> list[int]:
-    """Starts of the windows that cover the surroundings of digits and at signs."""
-    starts: list[int] = []
-    for m in TRIGGER.finditer(text):
-        start = max(m.start() - STRIDE, 0) // STRIDE * STRIDE
-        start = max(start, starts[-1] + STRIDE) if starts else start
-        starts.extend(range(start, m.end(), STRIDE))
-    return starts
+def _cut(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    padded = np.concatenate([text, np.full(WINDOW, PAD, np.uint8)])
+    return padded[starts[:, None] + np.arange(WINDOW)]
 
 
-def _cut(text: np.ndarray, starts: list[int]) -> np.ndarray:
-    padded = np.concatenate([text, np.full(WINDOW, PAD)])
-    return padded[np.array(starts)[:, None] + np.arange(WINDOW)]
+def _joined(windows: np.ndarray, length: int) -> np.ndarray:
+    """One value for each character of a text, from the window in which it is most central."""
+    return np.concatenate([windows[0, :EDGE], windows[:, EDGE : EDGE + STRIDE].ravel()])[:length]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -117,7 +128,7 @@ class Tagger:
         self.hidden = hidden
         self.weights = {"out": random.normal(0, 0.1, (2 * hidden, tags)), "bias": np.zeros(tags), "next": np.zeros((tags, tags))}
         for way in ("there", "back"):
-            self.weights[way + "_in"] = random.normal(0, 0.2, (OTHER + 1, 4 * hidden))
+            self.weights[way + "_in"] = random.normal(0, 0.2, (AT + 1, 4 * hidden))
             self.weights[way + "_in"][:, hidden : 2 * hidden] += 1.0  # remember at first
             self.weights[way] = random.normal(0, hidden**-0.5, (hidden, 4 * hidden))
 
@@ -200,21 +211,49 @@ class Tagger:
                     move = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
                     self.weights[k] -= rate * move
 
+    def _states(self, chars: np.ndarray, way: str) -> np.ndarray:
+        """What ``_read`` returns first, in single precision and with one tanh for all gates."""
+        size = self.hidden
+        halves = np.repeat([0.5, 1.0], [3 * size, size])  # sigmoid(x) = (1 + tanh(x / 2)) / 2
+        into, loop = ((self.weights[k] * halves).astype(np.float32) for k in (way + "_in", way))
+        h = c = np.zeros((chars.shape[1], size), np.float32)
+        states = np.empty((*chars.shape, size), np.float32)
+        for t, row in enumerate(chars):
+            z = into.take(row, axis=0)
+            z += h @ loop
+            np.tanh(z, out=z)
+            gates = z[:, : 3 * size]
+            gates += 1
+            gates *= 0.5
+            c = gates[:, size : 2 * size] * c + gates[:, :size] * z[:, 3 * size :]
+            h = np.multiply(gates[:, 2 * size :], np.tanh(c), out=states[t])
+        return states
+
     def tag(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best tags of each window, and each tag's own probability."""
-        scores = self._scores(windows.T)[0]
-        ahead, behind, total = self._sums(scores)
-        best, origin = scores[0], []
+        """Best tags of each window, and each tag's own probability where a window has any but 0."""
+        chars, half = windows.T, self.hidden
+        out, follow = self.weights["out"].astype(np.float32), self.weights["next"].astype(np.float32)
+        scores = self._states(chars, "there") @ out[:half] + self._states(chars[::-1], "back")[::-1] @ out[half:]
+        scores += self.weights["bias"].astype(np.float32)
+        by_tag = np.ascontiguousarray(scores.transpose(0, 2, 1))
+        best, origin = by_tag[0], np.zeros(by_tag.shape, np.uint8)
         for t in range(1, len(scores)):
-            routes = best[:, :, None] + self.weights["next"]
-            origin.append(routes.argmax(axis=1))
-            best = routes.max(axis=1) + scores[t]
-        tags = np.empty(scores.shape[:2], np.int64)
-        tags[-1] = best.argmax(axis=1)
-        each = np.arange(scores.shape[1])
-        for t in range(len(scores) - 2, -1, -1):
-            tags[t] = origin[t][each, tags[t + 1]]
-        chance = np.exp(np.take_along_axis(ahead + behind - total[:, None], tags[:, :, None], 2))[:, :, 0]
+            top = best[0] + follow[0][:, None]
+            for tag in range(1, len(follow)):
+                route = best[tag] + follow[tag][:, None]
+                origin[t][route > top] = tag
+                np.maximum(top, route, out=top)
+            best = top + by_tag[t]
+        tags = np.empty(chars.shape, np.uint8)
+        tags[-1] = best.argmax(axis=0)
+        each = np.arange(chars.shape[1])
+        for t in range(len(scores) - 1, 0, -1):
+            tags[t - 1] = origin[t][tags[t], each]
+        chance = np.zeros(chars.shape, np.float32)
+        if len(some := np.flatnonzero(tags.any(axis=0))):
+            ahead, behind, total = self._sums(scores[:, some].astype(np.float64))
+            own = tags[:, some, None].astype(np.int64)
+            chance[:, some] = np.exp(np.take_along_axis(ahead + behind - total[:, None], own, 2))[:, :, 0]
         return tags.T, chance.T
 
 
@@ -222,43 +261,30 @@ def all_spans(texts: list[str], tagger: Tagger | None, least: float = 0.95) -> l
     """Spans of each text, and whether a pattern found them.
 
     A span of the tagger counts if its characters are on average at least so
-    likely, it holds as many digits as its kind needs, and no pattern's span
-    overlaps it.
+    likely, it holds as many digits as its kind needs, or an at sign or the word
+    for it in an address, and no pattern's span overlaps it.
     """
     plain = [plain_spans(text) for text in texts]
     found = [[(span, True) for span in spans] for spans in plain]
-    starts = [_windows(text) for text in texts]
-    if tagger is None or not any(starts):
+    if tagger is None or not any(texts):
         return found
-    windows = np.concatenate([_cut(shapes(text), s) for text, s in zip(texts, starts) if s])
+    starts = [_windows(len(text)) for text in texts]
+    windows = np.concatenate([_cut(shapes(text), s) for text, s in zip(texts, starts)])
     parts = [tagger.tag(windows[i : i + 512]) for i in range(0, len(windows), 512)]
     tags, chance = (np.concatenate(x) for x in zip(*parts))
-    row = 0
-    for text, own, result, at in zip(texts, plain, found, starts):
-        covered: dict[int, tuple[int, int, float]] = {}
-        for start in at:
-            for k in np.flatnonzero(tags[row]).tolist():
-                edge = min(k, WINDOW - 1 - k) if start else WINDOW - 1 - k
-                if start + k not in covered or covered[start + k][0] < edge:
-                    covered[start + k] = edge, int(tags[row, k]), float(chance[row, k])
-            # A more central window may also take a tag back.
-            for k in np.flatnonzero(tags[row] == 0).tolist():
-                if start + k in covered and covered[start + k][0] < min(k, WINDOW - 1 - k):
-                    del covered[start + k]
-            row += 1
-        place = 0
-        positions = sorted(covered)
-        while place < len(positions):
-            first = last = place
-            kind = covered[positions[first]][1]
-            while last + 1 < len(positions) and positions[last + 1] == positions[last] + 1 and covered[positions[last + 1]][1] == kind:
-                last += 1
-            place = last + 1
-            start, end = positions[first], positions[last] + 1
+    after = np.cumsum([len(s) for s in starts])
+    tagged = np.append(0, np.cumsum(tags.any(axis=1)))
+    for text, own, result, first, last in zip(texts, plain, found, after - [len(s) for s in starts], after):
+        if tagged[first] == tagged[last]:
+            continue
+        kinds, sure = _joined(tags[first:last], len(text)), _joined(chance[first:last], len(text))
+        bounds = np.flatnonzero(np.diff(kinds, prepend=0, append=0)).tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            kind = int(kinds[start])
             digits = sum(c.isdigit() for c in text[start:end])
-            enough = (kind == 1 and end - start >= 6) or (kind == 2 and digits >= 4) or (kind == 3 and 12 <= digits <= 19) or (kind == 4 and 9 <= digits <= 15)
-            sure = np.mean([covered[p][2] for p in positions[first : last + 1]]) >= least
-            if enough and sure and not any(a < end and start < b for a, _, b in own):
+            at_sign = "@" in text[start:end] or AT_WORD.search(text, start, end)
+            enough = (kind == 1 and end - start >= 6 and at_sign) or (kind == 2 and digits >= 4) or (kind == 3 and 12 <= digits <= 19) or (kind == 4 and 9 <= digits <= 15)
+            if enough and sure[start:end].mean() >= least and not any(a < end and start < b for a, _, b in own):
                 result.append(((start, kind - 1, end), False))
         result.sort()
     return found
@@ -298,18 +324,24 @@ def redact(text: Column | str, tagger: Tagger | None) -> Column:
 def _disguised(kind: int, value: str, random: np.random.Generator) -> str:
     """The same datum in a form that the patterns miss."""
     if kind == 0:
-        return value.replace("@", str(random.choice([" at ", "(at)", "[at]", " @ "])))
+        if random.random() < 0.5:  # names without digits too
+            value = re.sub("[0-9]+", lambda m: "".join(map(chr, random.integers(97, 123, len(m[0])))), value)
+        return value.replace("@", str(random.choice(AT_SIGNS)))
     if kind == 2:
         digits = re.sub("[^0-9]", "", value)
         return str(random.choice([".", "/"])).join(digits[i : i + 4] for i in range(0, len(digits), 4))
     return value[1:] if kind == 3 else value
 
 
-def training_windows(text: str, random: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Windows around a text's triggers with their tags, as written and disguised."""
-    rows = []
+def training_windows(text: str, random: np.random.Generator, most: int = 16) -> list[tuple[np.ndarray, np.ndarray]]:
+    """At most so many windows of a text with their tags, drawn from the text as written and disguised.
+
+    Half of them are kept for windows without personal data, which would
+    otherwise fill nearly all places.
+    """
+    chars, marks = [], []
     spans = plain_spans(text)
-    for disguise in (False, True) if spans else (False,):
+    for disguise in range(1 + COPIES if spans else 1):
         parts, tags, end = [], [], 0
         for start, kind, stop in spans:
             if start < end:
@@ -320,9 +352,14 @@ def training_windows(text: str, random: np.random.Generator) -> list[tuple[np.nd
             end = stop
         written = "".join([*parts, text[end:]])
         tags = np.concatenate([*tags, np.zeros(len(text) - end + WINDOW, np.int64)])
-        if starts := _windows(written):
-            rows += zip(_cut(shapes(written), starts), tags[np.array(starts)[:, None] + np.arange(WINDOW)])
-    return rows
+        starts = _windows(len(written))
+        chars.append(_cut(shapes(written), starts))
+        marks.append(tags[starts[:, None] + np.arange(WINDOW)])
+    chars, marks = np.concatenate(chars), np.concatenate(marks)
+    holds = marks.any(axis=1)
+    others = random.permutation(np.flatnonzero(~holds))[: most // 2]
+    chosen = [*others, *random.permutation(np.flatnonzero(holds))[: most - len(others)]]
+    return [(chars[i], marks[i]) for i in chosen]
 
 
 def fit(docs: DataFrame, texts: int = 2_000, windows: int = 3_000) -> Tagger | None:
@@ -335,7 +372,7 @@ def fit(docs: DataFrame, texts: int = 2_000, windows: int = 3_000) -> Tagger | N
         for batch in batches:
             rows = []
             for text in batch.column(0).to_pylist():
-                rows += training_windows(text, np.random.default_rng(len(text)))[:16]
+                rows += training_windows(text, np.random.default_rng(len(text)))
             if rows:
                 yield pa.RecordBatch.from_pydict({"chars": [r.tolist() for r, _ in rows], "tags": [t.tolist() for _, t in rows]})
 

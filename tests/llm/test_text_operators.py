@@ -187,6 +187,25 @@ def test_tagger_slopes_and_learning():
     assert [(k, plain) for (_, k, _), plain in pii.all_spans([text], tagger)[0]] == [(3, False)]
 
 
+def test_tagger_finds_written_out_addresses_far_from_digits():
+    # Made-up names and addresses.
+    pick, random_ = random.Random(3), np.random.default_rng(3)
+
+    def some_words():
+        return " ".join(pick.choices(WORDS, k=25))
+
+    def address():
+        return f"{pick.choice(WORDS)}.{pick.choice(WORDS)}@{pick.choice(WORDS)}.com"
+
+    rows = [row for _ in range(200) for row in pii.training_windows(f"{some_words()} {address()} {some_words()}", random_)]
+    tagger = pii.Tagger()
+    tagger.train(np.array([r for r, _ in rows]), np.array([t for _, t in rows]))
+    before = some_words() + " "
+    text = f"{before}jane.doe (at) example.com {some_words()}"
+    found = pii.all_spans([text, some_words()], tagger)
+    assert found == [[((len(before), 0, len(before) + len("jane.doe (at) example.com")), False)], []]
+
+
 def test_passages_of_earlier_documents_go(odd_rows):
     found = {r.doc_id: r for r in substrings.without_repeats(odd_rows, carried=("kept", "n")).collect()}
     seen: set[bytes] = set()
