@@ -362,17 +362,20 @@ def training_windows(text: str, random: np.random.Generator, most: int = 16) ->
     return [(chars[i], marks[i]) for i in chosen]
 
 
-def fit(docs: DataFrame, texts: int = 2_000, windows: int = 3_000) -> Tagger | None:
+def fit(docs: DataFrame, texts: int = 2_000, windows: int = 3_000, per_text: int = 16) -> Tagger | None:
     """Train a tagger on windows of at most ``texts`` texts that hold a digit or an at sign.
 
-    The texts are those with the smallest hashes. Returns None if there are none.
+    The texts are those with the smallest hashes. Each gives at most ``per_text``
+    windows, drawn at random from its plain and disguised forms alike, so that a
+    long text full of numbers teaches both; ``windows`` bounds their total.
+    Returns None if there are no such texts.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column(0).to_pylist():
-                rows += training_windows(text, np.random.default_rng(len(text)))
+                rows += training_windows(text, np.random.default_rng(len(text)), per_text)
             if rows:
                 yield pa.RecordBatch.from_pydict({"chars": [r.tolist() for r, _ in rows], "tags": [t.tolist() for _, t in rows]})
 

@@ -206,6 +206,16 @@ def test_tagger_finds_written_out_addresses_far_from_digits():
     assert found == [[((len(before), 0, len(before) + len("jane.doe (at) example.com")), False)], []]
 
 
+def test_texts_full_of_addresses_teach_disguised_forms_too():
+    # Made-up addresses.
+    text = " ".join(f"{word}.{i}@example.com" for i, word in enumerate(WORDS * 9))
+    rows = pii.training_windows(text, np.random.default_rng(4), 12)
+    tagged = [set(chars[tags == 1].tolist()) for chars, tags in rows]
+    assert len(rows) == 12
+    assert any(pii.AT in shapes for shapes in tagged)
+    assert any(pii.AT not in shapes and pii.MARKS.index("@") in shapes for shapes in tagged)
+
+
 def test_passages_of_earlier_documents_go(odd_rows):
     found = {r.doc_id: r for r in substrings.without_repeats(odd_rows, carried=("kept", "n")).collect()}
     seen: set[bytes] = set()
