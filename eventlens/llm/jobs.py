@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import (
-    byte_bpe, embeddings, fingerprints, ngram_join, packing, pii, quality, substrings, toxicity, unigram,
+    byte_bpe, embeddings, fill_middle, fingerprints, ngram_join, packing, pii, quality, substrings, toxicity, unigram,
 )
 from eventlens.llm.groups import components as groups_of
 from eventlens.llm.texts import documents, whole_text
@@ -157,3 +157,10 @@ def repeats_removed(spark: SparkSession, base: str) -> DataFrame:
     """Remove from every document the 50-byte strings that an earlier document holds."""
     rows = substrings.without_repeats(documents(spark, base))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middles_moved(spark: SparkSession, base: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example, and restore it from that."""
+    moved = documents(spark, base).select("doc_id", fill_middle.fill_in_middle("text", "doc_id").alias("m")).select("doc_id", "m.*")
+    restored = fill_middle.original_sha256("output", "form")
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", restored.alias("restored_sha256"))
