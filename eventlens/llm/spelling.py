@@ -15,6 +15,7 @@ blocks, so a task holds one block and streams the words that ask.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from itertools import groupby, product
 
@@ -31,9 +32,10 @@ GROUPS = 12
 LEAF = 64
 #: Pairs compared at once.
 PAIRS = 500_000
+#: Words that go down a trie together.
+TOGETHER = 100_000
 #: Letters of the words that one task holds at once.
 BLOCK = 1_000_000
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def letters(words: list[str]) -> np.ndarray:
@@ -113,9 +115,17 @@ class CountTrie:
                 yield from self._descend(level + 1, start + low, start + high, counts, rows[kept], left[kept], owed[kept])
 
 
-def runs_of_letters(text: str | Column = "text") -> Column:
-    """The maximal runs of Latin letters in a text, with A to Z in lower case; a null text has none."""
-    return F.regexp_extract_all(F.translate(whole_text(text), UPPER, LOWER), F.lit(r"[a-z\u00C0-\u00FF]+"), F.lit(0))
+def runs_of_letters(text: str | Column = "text", least: int = 1) -> Column:
+    """The maximal runs of at least so many Latin letters in a text, with A to Z in lower case; a null text has none."""
+    run = re.compile(f"[a-z\u00C0-\u00FF]{{{least},}}")
+
+    @F.arrow_udf("array<string>")
+    def runs(texts: pa.Array) -> pa.Array:
+        # On bytes, lower() changes nothing but A to Z.
+        texts = (text.as_py().lower().decode() for text in texts.cast(pa.binary()))
+        return pa.array([run.findall(text) for text in texts], pa.list_(pa.string()))
+
+    return runs(whole_text(text))
 
 
 def frequencies(words: DataFrame, letters_least: int = 7, uses_least: int = 2) -> DataFrame:
@@ -148,38 +158,37 @@ def _answers(members: pa.Table, trie: CountTrie, asked: pa.Table) -> Iterator[pa
         yield pa.record_batch(columns, ["word", "n_near", "other_n", "other"])
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer the words that visit each block. Rows come block by block, the block's own words first."""
-    block, own, trie = None, [], None
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Cut batches where the block changes, or where its own words end."""
+    for batch in batches:
+        blocks, member = batch["block"].to_numpy(), batch["member"].to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((np.diff(blocks) != 0) | np.diff(member)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(blocks)]):
+            if end > start:
+                yield blocks[start], member[start], batch.slice(start, end - start)
 
-    def opened() -> tuple[pa.Table, CountTrie]:
-        members = pa.concat_tables(own)
-        return members, CountTrie(letters(members["word"].to_pylist()))
 
-    for batch in batches:
-        keys = batch["block"].to_numpy()
-        member = batch["member"].to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero((np.diff(keys) != 0) | (np.diff(member.astype(np.int8)) != 0)) + 1
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
-            if end == start:
-                continue
-            rows = pa.Table.from_batches([batch.slice(start, end - start)])
-            if keys[start] != block:
-                if own and trie is None:
-                    trie = opened()
-                    yield from _answers(*trie, trie[0])
-                block, own, trie = keys[start], [], None
-            if member[start]:
-                own.append(rows)
-                continue
-            if own and trie is None:
-                trie = opened()
-                yield from _answers(*trie, trie[0])
-            if own:
-                yield from _answers(*trie, rows)
-    if own and trie is None:
-        trie = opened()
-        yield from _answers(*trie, trie[0])
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer the words that visit each block. Rows come block by block, the block's own words first."""
+    for _, stretches in groupby(_stretches(batches), lambda stretch: stretch[0]):
+        own, asked, trie = [], [], None
+        for _, member, rows in stretches:
+            if not member and trie is None:
+                if not own:
+                    break
+                trie = _opened(own)
+            own += [rows] * bool(member)
+            asked.append(rows)
+            if trie and sum(map(len, asked)) >= TOGETHER:
+                yield from _answers(*trie, pa.Table.from_batches(asked))
+                asked = []
+        if own:
+            yield from _answers(*(trie or _opened(own)), pa.Table.from_batches(asked))
+
+
+def _opened(own: list[pa.RecordBatch]) -> tuple[pa.Table, CountTrie]:
+    members = pa.Table.from_batches(own)
+    return members, CountTrie(letters(members["word"].to_pylist()))
 
 
 def near_words(counted: DataFrame) -> DataFrame:
@@ -209,7 +218,7 @@ def near_words(counted: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("word"), F.col("blocks")) == F.col("part")
     asked = dealt.select(F.xxhash64("path", "part").alias("block"), (F.col("home") & own).alias("member"), "word", "n")
     # A visit costs far more to answer than to send, so the number of tasks follows the visits.
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() * len(shifts) // 200_000)
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() * len(shifts) // 50_000)
     found = asked.repartition(tasks, "block").sortWithinPartitions("block", F.desc("member"), "word").mapInArrow(
         _search, "word string, n_near long, other_n long, other string"
     )
