@@ -182,7 +182,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if trie and sum(map(len, asked)) >= TOGETHER:
                 yield from _answers(*trie, pa.Table.from_batches(asked))
                 asked = []
-        if own:
+        if own and asked:
             yield from _answers(*(trie or _opened(own)), pa.Table.from_batches(asked))
 
 
@@ -236,7 +236,8 @@ def variants(counted: DataFrame, times: int = 10) -> DataFrame:
     form's own uses. ``counted`` has distinct, non-empty words and their uses
     ``n``. Forms grow at least ``times``-fold, so chains of them are short.
     """
-    found = counted.select("word", "n").join(near_words(counted), "word", "left")
+    counted = counted.select("word", "n").checkpoint()
+    found = counted.join(near_words(counted), "word", "left")
     accepted = F.col("best.n") >= times * F.col("n")
     rows = found.select(
         "word", F.when(accepted, F.col("best.word")).alias("form"), "n",

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventlens.llm import chat, fill_middle, spelling
@@ -31,6 +32,13 @@ def variants_by_force(counted: dict[str, int], times: int = 10) -> list[tuple]:
     return rows
 
 
+def test_a_block_may_end_with_its_last_full_search(monkeypatch):
+    monkeypatch.setattr(spelling, "TOGETHER", 2)
+    columns = [pa.array([1, 1, 1, 1]), pa.array([True, False, False, False]), pa.array(["abc", "abd", "xyz", "ab"]), pa.array([9, 1, 1, 1])]
+    found = spelling._search(iter([pa.record_batch(columns, ["block", "member", "word", "n"])]))
+    assert sorted(row["word"] for batch in found for row in batch.to_pylist()) == ["ab", "abd"]
+
+
 @pytest.mark.parametrize("block", [spelling.BLOCK, 40])
 def test_variants_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(spelling, "BLOCK", block)
