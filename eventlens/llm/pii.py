@@ -82,10 +82,12 @@ SHAPES = np.array([
     MARKS.index("0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c)
     if c.isalnum() or c in MARKS else OTHER for c in map(chr, range(128))
 ] + [MARKS.index("a")], np.uint8)
-#: Characters that the tagger reads at once, and between the starts of two windows.
-WINDOW, STRIDE = 64, 32
 #: Characters at each end of a window that a neighbouring window sees better.
-EDGE = (WINDOW - STRIDE) // 2
+EDGE = 16
+#: Characters of the windows that the tagger reads, and of the shorter ones that it learns from.
+WINDOW, LESSON = 256, 64
+#: Windows read at once.
+TOGETHER = 512
 
 
 def shapes(text: str) -> np.ndarray:
@@ -95,19 +97,19 @@ def shapes(text: str) -> np.ndarray:
     return found
 
 
-def _windows(length: int) -> np.ndarray:
+def _windows(length: int, size: int) -> np.ndarray:
     """Starts of the windows whose middles, and the first one's beginning, cover a text."""
-    return np.arange(0, max(length - EDGE, min(length, 1)), STRIDE)
+    return np.arange(0, max(length - EDGE, min(length, 1)), size - 2 * EDGE)
 
 
-def _cut(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    padded = np.concatenate([text, np.full(WINDOW, PAD, np.uint8)])
-    return padded[starts[:, None] + np.arange(WINDOW)]
+def _cut(text: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    padded = np.concatenate([text, np.full(size, PAD, np.uint8)])
+    return padded[starts[:, None] + np.arange(size)]
 
 
 def _joined(windows: np.ndarray, length: int) -> np.ndarray:
     """One value for each character of a text, from the window in which it is most central."""
-    return np.concatenate([windows[0, :EDGE], windows[:, EDGE : EDGE + STRIDE].ravel()])[:length]
+    return np.concatenate([windows[0, :EDGE], windows[:, EDGE:-EDGE].ravel()])[:length]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -199,7 +201,7 @@ class Tagger:
             **self._read_slopes(chars[::-1], "back", kept_back, outer[::-1, :, half:]),
         }
 
-    def train(self, windows: np.ndarray, tags: np.ndarray, epochs: int = 8, rate: float = 0.01, seed: int = 5) -> None:
+    def train(self, windows: np.ndarray, tags: np.ndarray, epochs: int = 12, rate: float = 0.02, seed: int = 5) -> None:
         random, step = np.random.default_rng(seed), 0
         first, second = ({k: np.zeros_like(w) for k, w in self.weights.items()} for _ in range(2))
         for _ in range(epochs):
@@ -212,49 +214,60 @@ class Tagger:
                     self.weights[k] -= rate * move
 
     def _states(self, chars: np.ndarray, way: str) -> np.ndarray:
-        """What ``_read`` returns first, in single precision and with one tanh for all gates."""
+        """What ``_read`` returns first (time, unit, window), in single precision and with one tanh for all gates."""
         size = self.hidden
         halves = np.repeat([0.5, 1.0], [3 * size, size])  # sigmoid(x) = (1 + tanh(x / 2)) / 2
-        into, loop = ((self.weights[k] * halves).astype(np.float32) for k in (way + "_in", way))
-        h = c = np.zeros((chars.shape[1], size), np.float32)
-        states = np.empty((*chars.shape, size), np.float32)
-        for t, row in enumerate(chars):
-            z = into.take(row, axis=0)
-            z += h @ loop
+        into, loop = (np.ascontiguousarray((self.weights[k] * halves).T, np.float32) for k in (way + "_in", way))
+        states = np.empty((len(chars), size, chars.shape[1]), np.float32)
+        z, entry = np.empty((2, 4 * size, chars.shape[1]), np.float32)
+        gates, (i, f, o, g) = z[: 3 * size], np.split(z, 4)
+        h = c = np.zeros_like(states[0])
+        for t, row in enumerate(chars.astype(np.intp)):
+            np.matmul(loop, h, out=z)
+            z += into.take(row, axis=1, out=entry, mode="clip")
             np.tanh(z, out=z)
-            gates = z[:, : 3 * size]
             gates += 1
             gates *= 0.5
-            c = gates[:, size : 2 * size] * c + gates[:, :size] * z[:, 3 * size :]
-            h = np.multiply(gates[:, 2 * size :], np.tanh(c), out=states[t])
+            c = f * c + i * g
+            h = np.multiply(o, np.tanh(c), out=states[t])
         return states
 
     def tag(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Best tags of each window, and each tag's own probability where a window has any but 0."""
         chars, half = windows.T, self.hidden
         out, follow = self.weights["out"].astype(np.float32), self.weights["next"].astype(np.float32)
-        scores = self._states(chars, "there") @ out[:half] + self._states(chars[::-1], "back")[::-1] @ out[half:]
-        scores += self.weights["bias"].astype(np.float32)
-        by_tag = np.ascontiguousarray(scores.transpose(0, 2, 1))
+        scores = out[:half].T @ self._states(chars, "there") + out[half:].T @ self._states(chars[::-1], "back")[::-1]
+        scores += self.weights["bias"].astype(np.float32)[:, None]
+        tags, chance = np.zeros(chars.shape, np.uint8), np.zeros(chars.shape, np.float32)
+        # Where no character gains by another tag than 0, even with the best transitions, all tags are 0.
+        gain = follow - follow[0, 0]
+        most = max(0, gain[:, 1:].max()) + max(0, gain[1:, 0].max())
+        lead = (scores[:, 1:].max(axis=1) - scores[:, 0]).max(axis=0)
+        if len(some := np.flatnonzero(lead + most >= 0)):
+            tags[:, some] = self._best(scores[:, :, some], follow)
+        if len(some := np.flatnonzero(tags.any(axis=0))):
+            ahead, behind, total = self._sums(scores[:, :, some].transpose(0, 2, 1).astype(np.float64))
+            own = tags[:, some, None].astype(np.int64)
+            chance[:, some] = np.exp(np.take_along_axis(ahead + behind - total[:, None], own, 2))[:, :, 0]
+        return tags.T, chance.T
+
+    @staticmethod
+    def _best(by_tag: np.ndarray, follow: np.ndarray) -> np.ndarray:
+        """Most likely tags (time, window) under scores (time, tag, window)."""
         best, origin = by_tag[0], np.zeros(by_tag.shape, np.uint8)
-        for t in range(1, len(scores)):
+        for t in range(1, len(by_tag)):
             top = best[0] + follow[0][:, None]
             for tag in range(1, len(follow)):
                 route = best[tag] + follow[tag][:, None]
                 origin[t][route > top] = tag
                 np.maximum(top, route, out=top)
             best = top + by_tag[t]
-        tags = np.empty(chars.shape, np.uint8)
+        tags = np.empty((len(by_tag), by_tag.shape[2]), np.uint8)
         tags[-1] = best.argmax(axis=0)
-        each = np.arange(chars.shape[1])
-        for t in range(len(scores) - 1, 0, -1):
+        each = np.arange(tags.shape[1])
+        for t in range(len(by_tag) - 1, 0, -1):
             tags[t - 1] = origin[t][tags[t], each]
-        chance = np.zeros(chars.shape, np.float32)
-        if len(some := np.flatnonzero(tags.any(axis=0))):
-            ahead, behind, total = self._sums(scores[:, some].astype(np.float64))
-            own = tags[:, some, None].astype(np.int64)
-            chance[:, some] = np.exp(np.take_along_axis(ahead + behind - total[:, None], own, 2))[:, :, 0]
-        return tags.T, chance.T
+        return tags
 
 
 def all_spans(texts: list[str], tagger: Tagger | None, least: float = 0.95) -> list[list[tuple[Span, bool]]]:
@@ -268,9 +281,9 @@ def all_spans(texts: list[str], tagger: Tagger | None, least: float = 0.95) -> l
     found = [[(span, True) for span in spans] for spans in plain]
     if tagger is None or not any(texts):
         return found
-    starts = [_windows(len(text)) for text in texts]
-    windows = np.concatenate([_cut(shapes(text), s) for text, s in zip(texts, starts)])
-    parts = [tagger.tag(windows[i : i + 512]) for i in range(0, len(windows), 512)]
+    starts = [_windows(len(text), WINDOW) for text in texts]
+    windows = np.concatenate([_cut(shapes(text), s, WINDOW) for text, s in zip(texts, starts)])
+    parts = [tagger.tag(windows[i : i + TOGETHER]) for i in range(0, len(windows), TOGETHER)]
     tags, chance = (np.concatenate(x) for x in zip(*parts))
     after = np.cumsum([len(s) for s in starts])
     tagged = np.append(0, np.cumsum(tags.any(axis=1)))
@@ -303,7 +316,7 @@ def find(text: Column | str, tagger: Tagger | None) -> Column:
 
 
 def redact(text: Column | str, tagger: Tagger | None) -> Column:
-    """Texts with each piece of personal data replaced by its kind in angle brackets."""
+    """Texts with each piece of personal data replaced by its kind in angle brackets; null becomes empty."""
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
@@ -318,7 +331,7 @@ def redact(text: Column | str, tagger: Tagger | None) -> Column:
                 clean.append("".join([*parts, text[end:]]))
         return pa.array(clean, pa.string())
 
-    return redacted(F.col(text) if isinstance(text, str) else text)
+    return redacted(whole_text(text))
 
 
 def _disguised(kind: int, value: str, random: np.random.Generator) -> str:
@@ -351,10 +364,10 @@ def training_windows(text: str, random: np.random.Generator, most: int = 16) ->
             tags += [np.zeros(start - end, np.int64), np.full(len(value), kind + 1)]
             end = stop
         written = "".join([*parts, text[end:]])
-        tags = np.concatenate([*tags, np.zeros(len(text) - end + WINDOW, np.int64)])
-        starts = _windows(len(written))
-        chars.append(_cut(shapes(written), starts))
-        marks.append(tags[starts[:, None] + np.arange(WINDOW)])
+        tags = np.concatenate([*tags, np.zeros(len(text) - end + LESSON, np.int64)])
+        starts = _windows(len(written), LESSON)
+        chars.append(_cut(shapes(written), starts, LESSON))
+        marks.append(tags[starts[:, None] + np.arange(LESSON)])
     chars, marks = np.concatenate(chars), np.concatenate(marks)
     holds = marks.any(axis=1)
     others = random.permutation(np.flatnonzero(~holds))[: most // 2]
@@ -362,7 +375,7 @@ def training_windows(text: str, random: np.random.Generator, most: int = 16) ->
     return [(chars[i], marks[i]) for i in chosen]
 
 
-def fit(docs: DataFrame, texts: int = 2_000, windows: int = 3_000, per_text: int = 16) -> Tagger | None:
+def fit(docs: DataFrame, texts: int = 2_000, windows: int = 3_000, per_text: int = 16, hidden: int = 16) -> Tagger | None:
     """Train a tagger on windows of at most ``texts`` texts that hold a digit or an at sign.
 
     The texts are those with the smallest hashes. Each gives at most ``per_text``
@@ -389,6 +402,6 @@ def fit(docs: DataFrame, texts: int = 2_000, windows: int = 3_000, per_text: int
     chars, tags = np.array(sample.chars.tolist()), np.array(sample.tags.tolist())
     order = np.lexsort(np.hstack([chars, tags]).T)  # independent of the order of arrival
     order = np.random.default_rng(2).permutation(order)[:windows]
-    tagger = Tagger()
+    tagger = Tagger(hidden)
     tagger.train(chars[order], tags[order])
     return tagger
