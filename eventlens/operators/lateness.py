@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import col_of, micros
 from eventlens.operators.scan import Running, SizedBuckets, even_buckets, running_scan
+from eventlens.session import checkpoint_root
 
 ON_TIME = "on_time"
 LATE_ALLOWED = "late_allowed"
@@ -104,13 +105,19 @@ def reopening_firings(
     order: Sequence[str | Column],
     bucket: Column | SizedBuckets,
     size_ms: int,
+    still_open: DataFrame | None = None,
+    reached: int | None = None,
 ) -> DataFrame:
     """Window counts kept in keyed state with no late check.
 
     After each row the watermark is the maximum ``ts`` so far minus 1. Each
     time a row raises it, every open window whose end is reached fires its
     count and closes; a later row of a closed window reopens it, and it
-    fires at the next raise; end of input fires the rest.
+    fires at the next raise. Each firing is a row, with the raise in
+    ``fired_at``. That is null for windows that are open after the last row.
+
+    Rows that came before ``df`` are told by ``reached``, their maximum
+    ``ts``, and ``still_open``, the windows that they left open.
 
     A row's firing is the first later raise of the running maximum ``M`` to
     at least ``max(window_end, M_row + 1)``. Raises happen at record values of
@@ -119,31 +126,32 @@ def reopening_firings(
     order, which ``running_scan`` computes in parallel. Rows then group by
     (key, window, firing).
     """
-    size = F.lit(size_ms)
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
-    rows = running_scan(df, order, [Running("_max_upto", "max", F.col(ts))], bucket, inclusive=True)
-    rows = rows.withColumn("window_start", F.col(ts) - F.pmod(F.col(ts), size)).withColumn(
-        "window_end", F.col("window_start") + size
-    )
-    rows = rows.withColumn("_need", F.greatest(F.col("window_end"), F.col("_max_upto") + F.lit(1)))
+    start = F.col(ts) - F.pmod(F.col(ts), F.lit(size_ms))
+    scanned = running_scan(df, order, [Running("_max_upto", "max", F.col(ts))], bucket, inclusive=True)
+    upto = F.greatest("_max_upto", F.lit(reached).cast("long"))
+    rows = scanned.select(key, start.alias("window_start"), upto.alias("_max_upto"), F.lit(1).cast("long").alias("count"))
+    if still_open is not None:
+        rows = rows.unionByName(still_open.select(key, "window_start", F.lit(reached).cast("long").alias("_max_upto"), "count"))
+    rows = rows.withColumn("window_end", F.col("window_start") + F.lit(size_ms))
+    # The second scan reads the first one's result several times.
+    checkpoint_root(df.sparkSession)
+    rows = rows.withColumn("_need", F.greatest("window_end", F.col("_max_upto") + F.lit(1))).checkpoint()
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("_max_upto").alias("lo"), F.max("_need").alias("hi")).first()
     records = rows.select(F.col("_max_upto").alias("_v")).distinct().withColumn("_record", F.lit(True))
-    queries = rows.select(
-        key, "window_start", "window_end", F.col("_need").alias("_v"), F.lit(False).alias("_record")
-    )
+    queries = rows.select(key, "window_start", "window_end", "count", F.col("_need").alias("_v"), F.lit(False).alias("_record"))
     both = queries.unionByName(records, allowMissingColumns=True)
     fired = running_scan(
         both,
         [F.col("_v").desc(), F.col("_record").desc()],
-        [Running("_firing", "min", F.when(F.col("_record"), F.col("_v")))],
-        # Thresholds and records lie in [min ts, max ts + size]; bucket their negation.
+        [Running("fired_at", "min", F.when(F.col("_record"), F.col("_v")))],
+        # Thresholds and records lie between the lowest maximum and the highest need; bucket their negation.
         even_buckets(
-            -F.col("_v"), -((stats["hi"] or 0) + size_ms), -(stats["lo"] or 0), 2 * stats["n"], 2_000_000,
+            -F.col("_v"), -(stats["hi"] or 0), -(stats["lo"] or 0), 2 * stats["n"], 2_000_000,
             4 * df.sparkSession.sparkContext.defaultParallelism,
         ),
     )
     return (
         fired.where(~F.col("_record"))
-        .groupBy(key, "window_start", "window_end", "_firing")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .drop("_firing")
+        .groupBy(key, "window_start", "window_end", "fired_at")
+        .agg(F.sum("count").alias("count"))
     )

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import micros
 from eventlens.operators.lateness import arrival_bucket
 from eventlens.operators.scan import Running, running_scan
+from eventlens.session import checkpoint_root
 from eventlens.sources.tables import clicks
 
 ARRIVAL = ["received_at", "click_id"]
@@ -132,21 +133,36 @@ SELECT click_id, user, count(*) OVER ({_USER_ARRIVAL}) AS pv FROM click_events W
 """
 
 
-def running_leader(spark: SparkSession, base: str) -> DataFrame:
-    """After each view, the user with the most views so far; the latest to reach the count wins ties.
+LEADER = "pv bigint, reached_at bigint, click_id bigint, user string"
+
+
+def leader_board(clicks: DataFrame, counts: DataFrame | None = None, leader: Row | None = None) -> DataFrame:
+    """Each click with ``lead``: the user with the most views after it, and how and when they got there.
 
     A user's count only grows, so the leader after a row is the largest
     ``(count, arrival)`` over all rows so far: a per-user running count, then
-    a global running maximum. Copies are ordered by their count.
+    a global running maximum. Copies are ordered by their count. Clicks that
+    came before are told by ``counts``, the views of each user (``user``,
+    ``earlier``), and by the ``leader`` after the last of them.
     """
-    counted = running_scan(
-        _user_clicks(spark, base, timed=False), ARRIVAL, [Running("pv", "count")], arrival_bucket(), keys=["user"]
-    )
-    leader = F.struct("pv", micros("received_at").alias("r"), "click_id", "user")
-    scanned = running_scan(counted, [*ARRIVAL, "pv"], [Running("_lead", "max", leader)], arrival_bucket())
-    return scanned.select(
-        "click_id", F.col("_lead.user").alias("leader_user"), F.col("_lead.pv").alias("leader_pv")
-    )
+    counted = running_scan(clicks, ARRIVAL, [Running("pv", "count")], arrival_bucket(), keys=["user"])
+    if counts is not None:
+        counted = counted.join(counts, "user", "left").withColumn("pv", F.col("pv") + F.coalesce("earlier", F.lit(0)))
+    # The second scan reads the first one's result several times.
+    checkpoint_root(clicks.sparkSession)
+    counted = counted.select("click_id", "received_at", "user", "pv").checkpoint()
+    candidate = F.struct("pv", micros("received_at").alias("reached_at"), "click_id", "user")
+    scanned = running_scan(counted, [*ARRIVAL, "pv"], [Running("lead", "max", candidate)], arrival_bucket())
+    if leader is not None:
+        before = F.struct(*[F.lit(value).alias(name) for name, value in leader.asDict().items()])
+        scanned = scanned.withColumn("lead", F.greatest("lead", before))
+    return scanned.select("click_id", "lead")
+
+
+def running_leader(spark: SparkSession, base: str) -> DataFrame:
+    """After each view, the user with the most views so far; the latest to reach the count wins ties."""
+    board = leader_board(_user_clicks(spark, base, timed=False))
+    return board.select("click_id", F.col("lead.user").alias("leader_user"), F.col("lead.pv").alias("leader_pv"))
 
 
 RUNNING_LEADER_SQL = f"""

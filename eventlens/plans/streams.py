@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import space_tokens
-from eventlens.functions.timecols import event_ts, micros
+from eventlens.functions.timecols import event_ts, micros, tumbling_start
 from eventlens.operators.joins import validity_ranges
 from eventlens.operators.lateness import lateness_class
 from eventlens.operators.scan import Running, running_scan
@@ -31,28 +31,11 @@ from eventlens.session import job_folder
 from eventlens.sources import tables
 from eventlens.sources.lines import CLICK_LAYOUTS, OK, REJECTED, parse_click_lines
 from eventlens.streaming import stateful
-from eventlens.streaming.replay import END_MARKER, FAR_FUTURE_MS, Replay, not_marker, run_to_end, watermarked
+from eventlens.streaming.replay import END_MARKER, FAR_FUTURE_MS, Replay, not_marker, run_restarted, watermarked
 
 FAR_FUTURE_TS = dt.datetime(9999, 12, 31, 23, 59, 59)
 
 
-def _restarted(replays: list[Replay], start, checkpoint: str, markers: list[dict] | None) -> None:
-    """Deliver group after group; after each, resume the query from its checkpoint and stop it at the end.
-
-    The watermark moves at the end of the micro-batch that reads the markers,
-    and state is released by the one after it, so markers are sent twice.
-    """
-    for number in range(max(r.groups for r in replays)):
-        for r in replays:
-            if number < r.groups:
-                r.deliver(number)
-        run_to_end(start, checkpoint)
-    for _ in range(2 if markers else 0):
-        for r, marker in zip(replays, markers):
-            r.finish(marker)
-        run_to_end(start, checkpoint)
-
-
 def _batch_writer(folder: str):
     """foreachBatch body that writes each micro-batch to its own folder, replacing a replayed batch."""
 
@@ -62,7 +45,7 @@ def _batch_writer(folder: str):
     return write
 
 
-def _click_marker() -> dict:
+def click_marker() -> dict:
     return {"ts_ms": FAR_FUTURE_MS, "received_at": FAR_FUTURE_TS}
 
 
@@ -76,7 +59,7 @@ def event_stream_scan(spark: SparkSession, base: str) -> DataFrame:
         s = replay.stream().where(not_marker()).drop(END_MARKER)
         return s.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out)
 
-    _restarted([replay], start, f"{job}/checkpoint", None)
+    run_restarted([replay], start, f"{job}/checkpoint", None)
     return spark.read.schema(tables.CLICK_EVENTS).parquet(out)
 
 
@@ -103,7 +86,7 @@ def stream_click_ingest(spark: SparkSession, base: str) -> DataFrame:
         s = replay.stream().where(not_marker()).drop(END_MARKER)
         return s.writeStream.foreachBatch(write).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
-    _restarted([replay], start, f"{job}/checkpoint", None)
+    run_restarted([replay], start, f"{job}/checkpoint", None)
     ok = spark.read.parquet(ok_dir).select("line_id", "channel", "user", "url", "ts_ms", F.lit(OK).alias("status"))
     bad = spark.read.parquet(bad_dir).select(
         "line_id", "channel", F.lit(None).cast("string").alias("user"), F.lit(None).cast("string").alias("url"),
@@ -138,7 +121,7 @@ def stream_union_all(spark: SparkSession, base: str) -> DataFrame:
             availableNow=True
         ).start(out)
 
-    _restarted([table, lines], start, f"{job}/checkpoint", None)
+    run_restarted([table, lines], start, f"{job}/checkpoint", None)
     return spark.read.schema("user string, url string, ts_ms bigint").parquet(out)
 
 
@@ -168,7 +151,7 @@ def stream_url_view_count(spark: SparkSession, base: str) -> DataFrame:
             availableNow=True
         ).start(out)
 
-    _restarted([replay], start, f"{job}/checkpoint", [_click_marker()])
+    run_restarted([replay], start, f"{job}/checkpoint", [click_marker()])
     return spark.read.parquet(out)
 
 
@@ -194,7 +177,7 @@ def stream_top_urls_restart(spark: SparkSession, base: str) -> DataFrame:
         counts = _sliding_counts(_url_clicks(replay, delay))
         return counts.writeStream.foreachBatch(rank).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
-    _restarted([replay], start, f"{job}/checkpoint", [_click_marker()])
+    run_restarted([replay], start, f"{job}/checkpoint", [click_marker()])
     return spark.read.parquet(out).drop("batch_id")
 
 
@@ -245,7 +228,7 @@ def stream_late_url_count(spark: SparkSession, base: str) -> DataFrame:
         s = replay.stream().where(not_marker()).drop(END_MARKER)
         return s.writeStream.foreachBatch(write).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
-    _restarted([replay], start, f"{job}/checkpoint", None)
+    run_restarted([replay], start, f"{job}/checkpoint", None)
     return (
         spark.read.parquet(counts)
         .groupBy("url", "window_start", "window_end")
@@ -283,7 +266,7 @@ def stream_payment_reconcile(spark: SparkSession, base: str) -> DataFrame:
         ).start(out)
 
     marker = {"ts_ms": FAR_FUTURE_MS}
-    _restarted([app, prov], start, f"{job}/checkpoint", [marker, marker])
+    run_restarted([app, prov], start, f"{job}/checkpoint", [marker, marker])
     return spark.read.parquet(out)
 
 
@@ -308,7 +291,7 @@ def stream_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
             .option("checkpointLocation", ck).trigger(availableNow=True).start(out)
         )
 
-    _restarted([replay], start, f"{job}/checkpoint", [{"ts_ms": FAR_FUTURE_MS, "received_at": FAR_FUTURE_TS}])
+    run_restarted([replay], start, f"{job}/checkpoint", [{"ts_ms": FAR_FUTURE_MS, "received_at": FAR_FUTURE_TS}])
     return spark.read.parquet(out).select(
         "order_id", "user_id", "create_ts_ms", "status", "pay_ts_ms", "deadline_ms"
     )
@@ -335,7 +318,7 @@ def stream_login_alerts(spark: SparkSession, base: str) -> DataFrame:
             availableNow=True
         ).start(out)
 
-    _restarted([replay], start, f"{job}/checkpoint", None)
+    run_restarted([replay], start, f"{job}/checkpoint", None)
     return spark.read.parquet(out)
 
 
@@ -380,7 +363,7 @@ def stream_interval_join(spark: SparkSession, base: str) -> DataFrame:
         ).start(out)
 
     marker = {"ts_ms": FAR_FUTURE_MS, "received_at": FAR_FUTURE_TS}
-    _restarted([orders, clicks], start, f"{job}/checkpoint", [marker, marker])
+    run_restarted([orders, clicks], start, f"{job}/checkpoint", [marker, marker])
     return spark.read.parquet(out)
 
 
@@ -402,7 +385,7 @@ def stream_running_word_count(spark: SparkSession, base: str) -> DataFrame:
             "checkpointLocation", ck
         ).trigger(availableNow=True).start()
 
-    _restarted([replay], start, f"{job}/checkpoint", None)
+    run_restarted([replay], start, f"{job}/checkpoint", None)
     return current_upserted(spark.read.parquet(updates), "word")
 
 
@@ -444,10 +427,94 @@ def stream_action_rule_match(spark: SparkSession, base: str) -> DataFrame:
         ).where(F.col("prev_action").isNotNull())
         return with_prev.writeStream.foreachBatch(match).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
-    _restarted([replay], start, f"{job}/checkpoint", None)
+    run_restarted([replay], start, f"{job}/checkpoint", None)
     return spark.read.parquet(out).drop("batch_id")
 
 
+def stream_early_firing_url_count(spark: SparkSession, base: str) -> DataFrame:
+    """Running views per URL in a 10 s window, reported as event time passes each second and the window's end.
+
+    A click counts at every later tick of its window, so each tick is a group
+    of its own, which the watermark closes and reports once. Ticks lie up to
+    10 s after their clicks, so the watermark waits that much longer.
+    """
+    job = job_folder(spark, "stream-early-firing")
+    replay = Replay(spark, tables.clicks(spark, base), "received_at", f"{job}/source")
+    out, delay = f"{job}/out", int(replay.delay().split()[0])
+
+    def start(ck):
+        s = replay.stream().withColumn("window_start", tumbling_start("ts_ms", 10_000))
+        ticks = F.array(*[F.col("window_start") + k for k in (*range(0, 10_000, 1_000), 9_999)])
+        s = s.withColumn("tick_ms", F.explode(F.filter(ticks, lambda tick: tick >= F.col("ts_ms"))))
+        s = watermarked(s.withColumn("tick", event_ts("tick_ms")), F.col("url").isNotNull(), "tick", f"{delay + 10_000} milliseconds")
+        counts = s.groupBy("tick", "tick_ms", "url", "window_start").agg(F.count(F.lit(1)).alias("count")).select(
+            "url", "window_start", (F.col("window_start") + 10_000).alias("window_end"), "tick_ms", "count"
+        )
+        return counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck).trigger(
+            availableNow=True
+        ).start(out)
+
+    run_restarted([replay], start, f"{job}/checkpoint", [click_marker()])
+    return spark.read.parquet(out)
+
+
+def stream_window_uv(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct users per 10 s window, appended as windows close.
+
+    One aggregation keeps each user of an open window once; a second one
+    counts what the first releases when the window closes. No state holds the
+    users of a window as one value.
+    """
+    job = job_folder(spark, "stream-window-uv")
+    replay = Replay(spark, tables.clicks(spark, base), "received_at", f"{job}/source")
+    out, delay = f"{job}/out", replay.delay()
+
+    def start(ck):
+        timed = F.col("user").isNotNull() & F.col("ts_ms").isNotNull()
+        s = watermarked(replay.stream().withColumn("event_ts", event_ts("ts_ms")), timed, "event_ts", delay)
+        users = s.groupBy(F.window("event_ts", "10 seconds"), "user").agg(F.count(F.lit(1)).alias("views"))
+        counts = users.groupBy(F.window(F.window_time("window"), "10 seconds")).agg(F.count(F.lit(1)).alias("uv")).select(
+            F.unix_millis(F.col("window.start")).alias("window_start"), F.unix_millis(F.col("window.end")).alias("window_end"), "uv"
+        )
+        return counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck).trigger(
+            availableNow=True
+        ).start(out)
+
+    run_restarted([replay], start, f"{job}/checkpoint", [click_marker()])
+    return spark.read.parquet(out)
+
+
+def stream_history_join(spark: SparkSession, base: str, retention: str = "365 days") -> DataFrame:
+    """Successful logins joined with all order events of the same user, whichever comes first.
+
+    A row waits for partners until the other stream is ``retention`` further
+    on; then it leaves the state. Pairs that arrive further apart are not made.
+    """
+    job = job_folder(spark, "stream-history-join")
+    logins = Replay(spark, tables.logins(spark, base), "received_at", f"{job}/logins")
+    orders = Replay(spark, tables.orders(spark, base), "received_at", f"{job}/orders")
+    out = f"{job}/out"
+
+    def start(ck):
+        good = (F.col("event_type") == "success") & F.col("user_id").isNotNull()
+        left = watermarked(logins.stream().withColumn("login_at", F.col("received_at")), good, "login_at", "0 seconds").select(
+            "user_id", "login_id", F.col("ts_ms").alias("login_ts_ms"), "login_at"
+        )
+        right = watermarked(orders.stream().withColumn("order_at", F.col("received_at")), F.col("user_id").isNotNull(), "order_at", "0 seconds").select(
+            F.col("user_id").alias("order_user"), "event_id", "order_id", F.col("event_type").alias("order_event_type"),
+            F.col("ts_ms").alias("order_ts_ms"), "order_at",
+        )
+        kept = F.expr(f"INTERVAL {retention}")
+        near = (F.col("login_at") >= F.col("order_at") - kept) & (F.col("login_at") <= F.col("order_at") + kept)
+        pairs = left.join(right, (F.col("user_id") == F.col("order_user")) & near).drop("order_user", "login_at", "order_at")
+        return pairs.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck).trigger(
+            availableNow=True
+        ).start(out)
+
+    run_restarted([logins, orders], start, f"{job}/checkpoint", None)
+    return spark.read.parquet(out)
+
+
 # What each streaming job must leave in its sink: the batch result of the same job.
 EVENT_STREAM_SCAN_SQL = "SELECT click_id, user, url, ts_ms, received_at FROM click_events"
 STREAM_CLICK_INGEST_SQL = _ingest.CLICK_LINES_INGEST_SQL
@@ -464,3 +531,6 @@ STREAM_INTERVAL_JOIN_SQL = _joins.ORDER_CLICK_INTERVAL_JOIN_SQL
 STREAM_RUNNING_WORD_COUNT_SQL = _text.WORD_COUNT_BATCH_SQL
 STREAM_ACTION_RULE_MATCH_SQL = _joins.ACTION_RULE_MATCH_SQL
 STREAM_UNION_ALL_SQL = _ingest.UNION_ALL_SQL
+STREAM_EARLY_FIRING_URL_COUNT_SQL = _windows.EARLY_FIRING_URL_COUNT_SQL
+STREAM_WINDOW_UV_SQL = _windows.WINDOW_UV_SQL
+STREAM_HISTORY_JOIN_SQL = _joins.HISTORY_JOIN_SQL

@@ -147,3 +147,20 @@ def run_to_end(query_factory, checkpoint: str) -> None:
     late = sum(state.numRowsDroppedByWatermark for step in q.recentProgress for state in step.stateOperators)
     if late:
         raise RuntimeError(f"{late} rows came later than the watermark delay allows")
+
+
+def run_restarted(replays: list[Replay], start, checkpoint: str, markers: list[dict] | None) -> None:
+    """Deliver group after group; after each, resume the query from its checkpoint and stop it at the end.
+
+    The watermark moves at the end of the micro-batch that reads the markers,
+    and state is released by the one after it, so markers are sent twice.
+    """
+    for number in range(max(r.groups for r in replays)):
+        for r in replays:
+            if number < r.groups:
+                r.deliver(number)
+        run_to_end(start, checkpoint)
+    for _ in range(2 if markers else 0):
+        for r, marker in zip(replays, markers):
+            r.finish(marker)
+        run_to_end(start, checkpoint)
