@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import event_ts
-from eventlens.session import job_folder
+from eventlens.session import checkpoint_root, job_folder
 from eventlens.sources import tables
 
 
+MILLIS, MICROS = 86_400_000, 86_400_000_000
+
+
+def _utc_day(time: Column, per_day: int) -> Column:
+    """The UTC date of a number of time units since the epoch, whatever the session's time zone."""
+    return F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(time / F.lit(per_day)).cast("int"))
+
+
 def load_arrival_day(clicks: DataFrame, day: dt.date, folder: str) -> None:
     """Load the clicks that arrived on ``day`` (UTC) into ``folder/history`` and ``folder/quarantine``.
 
@@ -22,13 +29,16 @@ def load_arrival_day(clicks: DataFrame, day: dt.date, folder: str) -> None:
     click arrive together and are kept once. Clicks without an event time go
     to the quarantine.
     """
-    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-    arrived = clicks.where((F.col("received_at") >= start) & (F.col("received_at") < start + dt.timedelta(days=1)))
-    rows = arrived.dropDuplicates(["click_id"]).withColumn("arrival_day", F.lit(day))
-    dated = rows.where(F.col("ts_ms").isNotNull()).withColumn("event_day", event_ts("ts_ms").cast("date"))
+    start = (day - dt.date(1970, 1, 1)).days * MICROS
+    since, until = (F.timestamp_micros(F.lit(edge)) for edge in (start, start + MICROS))
+    arrived = clicks.where((F.col("received_at") >= since) & (F.col("received_at") < until))
+    checkpoint_root(clicks.sparkSession)
+    rows = arrived.dropDuplicates(["click_id"]).withColumn("arrival_day", F.lit(day)).checkpoint()
+    dated = rows.where(F.col("ts_ms").isNotNull()).withColumn("event_day", _utc_day(F.col("ts_ms"), MILLIS))
     for table, part, days in (
-        ("history", dated, ["event_day", "arrival_day"]),
-        ("quarantine", rows.where(F.col("ts_ms").isNull()), ["arrival_day"]),
+        # Each event day goes to few tasks, a large one to as many as its size needs.
+        ("history", dated.hint("rebalance", "event_day"), ["event_day", "arrival_day"]),
+        ("quarantine", rows.where(F.col("ts_ms").isNull()).hint("rebalance"), ["arrival_day"]),
     ):
         writer = part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*days).parquet(f"{folder}/{table}")
@@ -50,7 +60,8 @@ def click_history_load(spark: SparkSession, base: str) -> DataFrame:
     """Load all arrival days of the click table, one after another, and return the history."""
     clicks, folder = tables.clicks(spark, base), job_folder(spark, "click-history")
     # One short row per calendar day.
-    for (day,) in clicks.select(F.to_date("received_at").alias("day")).distinct().orderBy("day").collect():
+    arrival = _utc_day(F.unix_micros("received_at"), MICROS).alias("day")
+    for (day,) in clicks.select(arrival).distinct().orderBy("day").collect():
         load_arrival_day(clicks, day, folder)
     return read_history(spark, folder)
 

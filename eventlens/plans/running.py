@@ -1,21 +1,18 @@
 """Running per-user aggregates over clicks in arrival order (received_at, click_id).
 
 Each job emits one row per input row with the value "so far", the way a
-keyed stream aggregate does. All but ``periodic_pv`` run on ``running_scan``,
-so a user with a large share of the clicks is split over arrival-time buckets
-instead of landing on one task; ``periodic_pv`` follows a chain that only a
-sequential pass per user can, streamed through sorted partitions.
+keyed stream aggregate does, ``periodic_pv`` one per report. All of them cut
+the clicks of a busy user into time buckets, so they don't land on one task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import micros
 from eventlens.operators.lateness import arrival_bucket
+from eventlens.operators.periods import period_reports
 from eventlens.operators.scan import Running, running_scan
 from eventlens.session import checkpoint_root
 from eventlens.sources.tables import clicks
@@ -202,64 +199,10 @@ SELECT user, n_seen, CAST(floor(s / n_seen) AS BIGINT) AS avg_ts_ms FROM (
 PERIOD_MS = 10_000
 
 
-def _periodic_reports(period_ms: int):
-    """Per-partition pass over rows sorted by (user, ts_ms), carrying state across batches.
-
-    A period starts at a user's first unreported row ``t`` and reports at
-    ``R = t + period`` the user's cumulative count of rows with ``ts <= R``.
-    The next period starts at the first row after ``R``. The loop runs once
-    per period (not per row), using binary search on the sorted times.
-    """
-
-    def run(batches):
-        user, report_at, seen = None, None, 0
-        out_u, out_r, out_n = [], [], []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = pdf["user"].to_numpy()
-            times = pdf["ts_ms"].to_numpy(dtype=np.int64)
-            change = np.flatnonzero(users[1:] != users[:-1]) + 1
-            bounds = np.concatenate(([0], change, [len(users)]))
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                u, ts = users[a], times[a:b]
-                if u != user:
-                    if user is not None:
-                        out_u.append(user), out_r.append(report_at), out_n.append(seen)
-                    user, report_at, seen = u, int(ts[0]) + period_ms, 0
-                i = 0
-                while True:
-                    j = int(np.searchsorted(ts, report_at, side="right"))
-                    if j >= len(ts):
-                        seen += len(ts) - i
-                        break
-                    seen += j - i
-                    out_u.append(user), out_r.append(report_at), out_n.append(seen)
-                    report_at, i = int(ts[j]) + period_ms, j
-            if len(out_u) >= 10_000:
-                yield pd.DataFrame({"user": out_u, "fire_ms": out_r, "pv": out_n})
-                out_u, out_r, out_n = [], [], []
-        if user is not None:
-            out_u.append(user), out_r.append(report_at), out_n.append(seen)
-        yield pd.DataFrame(
-            {"user": pd.Series(out_u, dtype=object), "fire_ms": pd.Series(out_r, dtype="int64"),
-             "pv": pd.Series(out_n, dtype="int64")}
-        )
-
-    return run
-
-
 def periodic_pv(spark: SparkSession, base: str) -> DataFrame:
-    """Per user, a report ``period`` after the first unreported view with the cumulative views.
-
-    Periods chain from the data, so each user's reports are a sequential
-    recurrence. Rows are hash-partitioned by user and sorted inside each
-    partition, then one streaming pass per partition follows the chain;
-    memory stays at one Arrow batch however many rows a user has.
-    """
-    c = _user_clicks(spark, base).select("user", "ts_ms")
-    ordered = c.repartition("user").sortWithinPartitions("user", "ts_ms")
-    return ordered.mapInPandas(_periodic_reports(PERIOD_MS), "user string, fire_ms bigint, pv bigint")
+    """Per user, a report 10 s after the first unreported view with the views so far."""
+    reports = period_reports(_user_clicks(spark, base), "user", "ts_ms", PERIOD_MS)
+    return reports.withColumnRenamed("n", "pv")
 
 
 def global_arrival_number(df: DataFrame) -> DataFrame:

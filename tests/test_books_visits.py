@@ -49,3 +49,14 @@ def test_visits_join_across_buckets(spark):
                                    "user string, click_id long, url string, ts_ms long")
     found = visits.visits(clicks.union(clicks.limit(2))).orderBy("first").collect()
     assert [(r.first.ts_ms // minute, r.last.url, r.views) for r in found] == [(0, "/80", 4), (111, "/111", 2), (300, "/300", 1)]
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Tokyo"])
+def test_history_is_the_same_in_every_time_zone(spark, sf001, zone):
+    want = rows_of_sql(duck(sf001), history.CLICK_HISTORY_LOAD_SQL)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = rows_of_spark(history.click_history_load(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_multiset(got, want, zone)

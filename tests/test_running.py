@@ -1,7 +1,10 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventlens.operators.periods import period_reports
+from eventlens.operators.scan import SizedBuckets
 from eventlens.plans import running as plans
 from tests.oracle import assert_same_multiset, duck, rows_of_spark, rows_of_sql
 
@@ -53,29 +56,26 @@ def test_periodic_pv_brute_force(spark, request, which):
 
 def test_periodic_pv_example(spark):
     df = spark.createDataFrame([("u", t) for t in (1000, 5000, 11000, 12000, 40000)], "user string, ts_ms long")
-    ordered = df.repartition(1).sortWithinPartitions("user", "ts_ms")
-    got = ordered.mapInPandas(plans._periodic_reports(10_000), "user string, fire_ms bigint, pv bigint")
+    got = period_reports(df, "user", "ts_ms", 10_000)
     assert sorted(tuple(r) for r in got.collect()) == [("u", 11000, 3), ("u", 22000, 4), ("u", 50000, 5)]
+    assert period_reports(df.limit(0), "user", "ts_ms", 10_000).collect() == []
 
 
-def test_periodic_pv_small_batches(spark):
-    # Many users and rows spread over tiny Arrow batches: state must carry across batches.
-    rows = [(f"u{i % 7}", (i * 7919) % 100_000) for i in range(3000)]
+@pytest.mark.parametrize("buckets", [1, 7, 300])
+def test_periods_chain_across_buckets_and_batches(spark, buckets):
+    # Buckets longer and shorter than a period, gaps, negative times, and tiny Arrow batches.
+    rows = [(f"u{i % 7}", (i * 7919) % 100_000 - 20_000) for i in range(3000)]
+    rows += [("busy", t) for t in range(0, 60_000, 37)] + [("rare", 5), ("rare", 5), ("rare", 79_000)]
     df = spark.createDataFrame(rows, "user string, ts_ms long")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
     try:
-        ordered = df.repartition(3, "user").sortWithinPartitions("user", "ts_ms")
-        got = [tuple(r) for r in ordered.mapInPandas(plans._periodic_reports(1000), "user string, fire_ms bigint, pv bigint").collect()]
+        found = period_reports(df, "user", "ts_ms", 1000, SizedBuckets(F.col("ts_ms"), min_buckets=buckets)).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert_same_multiset(got, periodic_brute_force(rows, 1000), "batches")
+    assert_same_multiset([tuple(r) for r in found], periodic_brute_force(rows, 1000), "periods")
 
 
 def test_one_wrong_clock_leaves_buckets_small(spark):
-    from pyspark.sql import functions as F
-
-    from eventlens.operators.scan import SizedBuckets
-
     century = 100 * 365 * 86_400_000
     rows = spark.range(40_000).select((F.col("id") * 6_480).alias("t")).union(spark.sql(f"SELECT {century}L"))
     number = SizedBuckets(F.col("t"), min_buckets=16).resolve(rows)
