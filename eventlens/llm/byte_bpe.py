@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -23,7 +22,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.llm.texts import WordCache, lists, slices, whole_text
+from eventlens.llm.texts import WordCache, lists, slices, whole_text, worker_state
 
 #: Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,6 +39,7 @@ class BytePairCodec:
         }
         self.split = regex.compile(pattern).findall
         self.space_run = regex.compile(r" \s").search
+        self.longest_token = max(map(len, self.ranks), default=0)
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.automaton.add_word(token, rank)
@@ -77,19 +77,19 @@ class BytePairCodec:
             return [piece]
         # The valid tokens of a prefix are unique, so a position that was
         # given up is never reached again and the work stays linear.
-        ranks, fitting, longest = self.ranks, self.fitting, self.automaton.longest_prefix
+        ranks, fitting, longest, most = self.ranks, self.fitting, self.automaton.longest_prefix, self.longest_token
         found: list[str] = []
-        before, rest = "", piece
-        end = longest(rest)
-        while rest:
-            while end and not ((token := rest[:end]) in ranks and fitting[before, token]):
+        before, at = "", 0
+        end = longest(piece[:most])
+        while at < len(piece):
+            while end and not ((token := piece[at : at + end]) in ranks and fitting[before, token]):
                 end -= 1
             if end:
                 found.append(token)
-                before, rest = token, rest[end:]
-                end = longest(rest)
+                before, at = token, at + end
+                end = longest(piece[at : at + most])
             else:
-                rest, end = before + rest, len(before) - 1
+                at, end = at - len(before), len(before) - 1
                 found.pop()
                 before = found[-1] if found else ""
         return found
@@ -126,9 +126,8 @@ class BytePairCodec:
         )
 
 
-@lru_cache(maxsize=2)
 def _codec(rank_file: bytes, pattern: str) -> BytePairCodec:
-    return BytePairCodec(rank_file, pattern)
+    return worker_state(BytePairCodec, rank_file, pattern)
 
 
 def encode(text: Column | str, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:

@@ -12,7 +12,6 @@ share one fingerprint. Equal texts have equal fingerprints.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.llm.texts import WordCache, slices, whole_text
+from eventlens.llm.texts import WordCache, slices, whole_text, worker_state
 
 #: Bins, stored bits of each, and words of a shingle.
 BINS, BITS, SHINGLE = 512, 4, 5
@@ -84,9 +83,8 @@ class Fingerprinter:
         return [data[i : i + size] for i in range(0, len(data), size)]
 
 
-@lru_cache(maxsize=1)
 def _fingerprinter() -> Fingerprinter:
-    return Fingerprinter()
+    return worker_state(Fingerprinter)
 
 
 @F.arrow_udf(returnType=T.BinaryType())

@@ -16,7 +16,6 @@ and link with nothing. Texts with equal sets are joined as one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +26,14 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.fingerprints import shingle_hashes
 from eventlens.llm.groups import components, in_blocks, settled
-from eventlens.llm.texts import WordCache, slices, whole_text
+from eventlens.llm.texts import WordCache, slices, whole_text, worker_state
 
 #: N-grams that a task holds in one block.
 BLOCK = 4_000_000
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-@lru_cache(maxsize=1)
-def _words() -> WordCache:
+def _hashed_words() -> WordCache:
     return WordCache(xxhash.xxh3_64_intdigest)
 
 
@@ -46,7 +44,7 @@ def ngram_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     starts = np.concatenate([[0], np.cumsum([len(words) for words in split], dtype=np.int64)])
     if starts[-1] == 0:
         return np.zeros(0, np.uint64), starts
-    hashes = np.fromiter(map(_words().__getitem__, (w for words in split for w in words)), np.uint64, int(starts[-1]))
+    hashes = np.fromiter(map(worker_state(_hashed_words).__getitem__, (w for words in split for w in words)), np.uint64, int(starts[-1]))
     hashes, text = shingle_hashes(hashes, starts, size)
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]

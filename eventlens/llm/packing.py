@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from eventlens.llm.texts import WordCache, slices, whole_text
+from eventlens.llm.texts import WordCache, slices, whole_text, worker_state
 
 
 #: Marks that form tokens of their own after a word; an apostrophe may start a contraction.
@@ -44,7 +43,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.words = WordCache(self._encode)
+        self.words = WordCache(self._encode, 500_000)
 
     def _encode(self, word: str) -> bytes:
         # Latin letters have no parts that could join across these cuts.
@@ -64,11 +63,6 @@ class WordTokenizer:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
-
-
 class OpenWindows:
     """Windows with room left, found by the least room that suffices."""
 
@@ -188,7 +182,7 @@ def pack_documents(
     ])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(tokenizer)
+        encoder = worker_state(WordTokenizer, tokenizer)
         packer = Packer(window, TaskContext.get().partitionId() << 40)
         end = np.array([closing_id], np.uint32).tobytes()
         key_type = None

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.texts import WordCache, labelled_sample, slices, whole_text
+from eventlens.llm.texts import WordCache, labelled_sample, slices, whole_text, worker_state
 
 #: Rows of the word table, length of a vector, its entries that are not zero, and neighbours on each side.
 ROWS, SIZE, ENTRIES, REACH = 1 << 14, 32, 2, 2
@@ -59,9 +58,8 @@ class Words:
         return np.where(repeats, REPEAT, rows), starts
 
 
-@lru_cache(maxsize=1)
 def _words() -> Words:
-    return Words()
+    return worker_state(Words)
 
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -157,6 +157,8 @@ def without_repeats(
         suffixes, "id long, one long, two long, start long"
     )
     repeated = single.select("id", "start", F.min("id").over(W.partitionBy("one", "two")).alias("first")).filter("first < id")
+    # Frees the strings' shuffle before the texts travel once more.
+    repeated = settled(repeated)
     spans = whole_stretches.union(repeated.select("id", "start", F.col("start") + length))
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 

@@ -20,6 +20,21 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
+_kept: dict[tuple, object] = {}
+
+
+def worker_state(make: Callable, *args):
+    """What ``make(*args)`` returns, kept by this worker until it is asked for something else.
+
+    Spark uses a worker again for later operators. So the words or the model of
+    one operator make room for those of the next.
+    """
+    if (key := (make, *args)) not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
 class WordCache(dict):
     """Results of a function of a word, kept up to a number of words.
 

@@ -21,14 +21,13 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.texts import WordCache, labelled_sample, slices, whole_text
+from eventlens.llm.texts import WordCache, labelled_sample, slices, whole_text, worker_state
 
 #: Lengths of the word beginnings that count beside whole words, for inflected forms.
 STEMS = (4, 5)
@@ -66,24 +65,27 @@ def segments(hits: list[tuple[int, float]], drift: float) -> list[tuple[int, int
 
     Words between hits score ``-drift`` each. Linear in the number of hits.
     """
-    # Each candidate: first, last, total before it, total at its end.
+    # Each candidate: first, last, total before it, total at its end. Its link is the
+    # nearest earlier candidate that starts lower; those between end for good.
     runs: list[tuple[int, int, float, float]] = []
+    links: list[int] = []
     total, previous = 0.0, 0
     for position, score in hits:
         total -= drift * (position - previous)
         previous = position + 1
         run = (position, position, total, total + score)
         total += score
+        lower = len(runs) - 1
         while True:
-            # The nearest earlier candidate that starts lower; those between start no lower and end for good.
-            j = len(runs) - 1
-            while j >= 0 and runs[j][2] >= run[2]:
-                j -= 1
-            if j < 0 or runs[j][3] >= run[3]:
+            while lower >= 0 and runs[lower][2] >= run[2]:
+                lower = links[lower]
+            if lower < 0 or runs[lower][3] >= run[3]:
                 runs.append(run)
+                links.append(lower)
                 break
-            run = (runs[j][0], run[1], runs[j][2], run[3])
-            del runs[j:]
+            joined, lower = lower, links[lower]
+            run = (runs[joined][0], run[1], runs[joined][2], run[3])
+            del runs[joined:], links[joined:]
     return [(first, last, end - start) for first, last, start, end in runs]
 
 
@@ -126,17 +128,12 @@ def _spans(text: str) -> list[tuple[int, int]]:
     return spans
 
 
-@lru_cache(maxsize=2)
-def _finder(model: ToxicityModel) -> PassageFinder:
-    return PassageFinder(model)
-
-
 def score(text: Column | str, model: ToxicityModel) -> Column:
     """Struct of each text's score (0 to 1) and its significant passages by character position."""
 
     @F.arrow_udf(f"struct<score:double,passages:{PASSAGES}>")
     def scored(texts: pa.Array) -> pa.Array:
-        finder = _finder(model)
+        finder = worker_state(PassageFinder, model)
         kind = pa.struct([
             ("score", pa.float64()),
             ("passages", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))),
@@ -201,7 +198,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> ToxicityModel
         return model
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = _finder(model)
+        finder = worker_state(PassageFinder, model)
         for batch in batches:
             found = [finder.runs(text) for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_pydict({

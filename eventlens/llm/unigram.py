@@ -12,14 +12,13 @@ is counted once and remembered. Null and empty texts have no tokens.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.llm.texts import WordCache, slices, whole_text
+from eventlens.llm.texts import WordCache, slices, whole_text, worker_state
 
 #: Stands for a space in a vocabulary's pieces.
 SPACE = "▁"
@@ -74,17 +73,12 @@ class UnigramCounter:
         return sum(map(self.words.__getitem__, map(SPACE.__add__, marked.split(SPACE))))
 
 
-@lru_cache(maxsize=2)
-def _counter(vocabulary: tuple[tuple[str, float], ...]) -> UnigramCounter:
-    return UnigramCounter(vocabulary)
-
-
 def count_tokens(text: Column | str, vocabulary: tuple[tuple[str, float], ...]) -> Column:
     """Number of unigram tokens of each text."""
 
     @F.arrow_udf("long")
     def counts(texts: pa.Array) -> pa.Array:
-        counter = _counter(vocabulary)
+        counter = worker_state(UnigramCounter, vocabulary)
         return pa.array([counter.count(text) for _, run in slices(texts) for text in run], pa.int64())
 
     return counts(whole_text(text))

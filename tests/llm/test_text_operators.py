@@ -123,6 +123,52 @@ def test_toxic_runs_are_the_maximal_segments():
         assert sum(s for *_, s in found) == pytest.approx(sum(s for *_, s in best))
 
 
+class Counted(float):
+    """A score that counts how often sums with it are compared."""
+
+    steps = 0
+
+    def __add__(self, other):
+        return Counted(float(self) + float(other))
+
+    __radd__ = __add__
+
+    def __sub__(self, other):
+        return Counted(float(self) - float(other))
+
+    def __ge__(self, other):
+        Counted.steps += 1
+        return float(self) >= float(other)
+
+
+def test_sparse_hits_take_linear_time():
+    steps = []
+    for hits in (1000, 2000):
+        for gap in (9, 1):
+            Counted.steps = 0
+            toxicity.segments([(i * gap, Counted(1 + i % 3)) for i in range(hits)], 0.4)
+            steps.append(Counted.steps)
+    assert steps[2] <= 2.1 * steps[0] and steps[3] <= 2.1 * steps[1]
+
+
+def test_long_pieces_are_encoded_in_linear_time():
+    codec = byte_bpe.BytePairCodec(jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    automaton, read = codec.automaton, []
+
+    class Reader:
+        def longest_prefix(self, text):
+            read.append(len(text))
+            return automaton.longest_prefix(text)
+
+    codec.automaton, pick, sizes = Reader(), random.Random(3), []
+    piece = "".join(pick.choices("abcdeinorst", k=40_000))
+    for size in (20_000, 40_000):
+        read.clear()
+        assert "".join(codec.tokens(piece[:size])) == piece[:size]
+        sizes.append(sum(read))
+    assert sizes[1] <= 2.2 * sizes[0]
+
+
 def test_classifiers_learn_from_labels(spark):
     pick = random.Random(6)
     rows = []
