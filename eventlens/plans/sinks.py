@@ -9,6 +9,7 @@ functions send them through Spark's connectors or a client factory.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from eventlens.session import job_folder
 from eventlens.sinks import payloads as P
 from eventlens.sinks.delivery import BatchWriter, deliver
 from eventlens.sinks.files import write_bucketed_text
+from eventlens.sinks.relational import append_once
 from eventlens.sinks.stores import append_jdbc, publish_kafka
 from eventlens.sources.tables import clicks, raw_lines
 
@@ -74,6 +76,11 @@ def deliver_jdbc(spark: SparkSession, base: str, url: str, properties: dict[str,
     append_jdbc(jdbc_sink(spark, base), url, "clicks", properties)
 
 
+def deliver_relational(spark: SparkSession, base: str, connect: Callable[[], Any], run: str) -> None:
+    """Append the records to 'clicks' in batches of 1000, each tried up to five times more, and each once."""
+    append_once(jdbc_sink(spark, base), connect, "clicks", run)
+
+
 def kv_upsert_last_url(spark: SparkSession, base: str) -> DataFrame:
     """The final state of upserting each click's URL under its user in the hash 'clicks'."""
     c = clicks(spark, base).where(F.col("user").isNotNull() & F.col("url").isNotNull())

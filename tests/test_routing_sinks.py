@@ -1,6 +1,8 @@
 import glob
 import json
 import os
+import random
+import sqlite3
 import uuid
 
 import pytest
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import routing, sinks
 from eventlens.sinks.delivery import deliver
+from eventlens.sinks.files import write_bucketed_text
+from eventlens.sinks.relational import append_once
 from eventlens.sinks.stores import append_jdbc
 from tests.oracle import assert_same_multiset, duck, rows_of_spark, rows_of_sql
 
@@ -151,3 +155,41 @@ def test_hourly_files_hold_their_lines(spark, sf001):
     out = sinks.file_sink_hourly(spark, sf001)
     paths = out.select(F.input_file_name().alias("p"), "bucket").distinct().collect()
     assert paths and all(f"bucket={r['bucket']}" in r["p"] for r in paths)
+
+
+@pytest.mark.parametrize("limit", [1 << 30, 20_000])
+def test_part_files_keep_to_their_size(spark, tmp_path, limit):
+    rows = spark.range(30_000).selectExpr("CASE WHEN id % 3 = 0 THEN 'busy' ELSE concat('b', id % 40) END AS bucket", "repeat('é', int(id % 90)) AS line")
+    write_bucketed_text(rows, "bucket", "line", f"{tmp_path}/out", limit)
+    files = list((tmp_path / "out").glob("bucket=*/*.txt"))
+    assert all(f.stat().st_size <= limit for f in files)
+    assert len(files) == 41 if limit > 10**6 else len({f.parent for f in files}) == 41 < len(files)
+    back = spark.read.text(f"{tmp_path}/out").selectExpr("bucket", "value")
+    assert_same_multiset(rows_of_spark(back), rows_of_spark(rows), "lines")
+
+
+class Unsteady:
+    """A database connection that breaks now and then, before or right after it has committed; made up for the test."""
+
+    def __init__(self, path):
+        self.connection = sqlite3.connect(path, timeout=60, isolation_level="IMMEDIATE")
+        self.cursor, self.close = self.connection.cursor, self.connection.close
+
+    def commit(self):
+        luck = random.random()
+        if luck < 0.3:
+            raise ConnectionError("broken before the commit")
+        self.connection.commit()
+        if luck < 0.6:
+            raise ConnectionError("broken after the commit")
+
+
+def test_relational_rows_arrive_once_despite_failures(spark, odd, tmp_path):
+    path = f"{tmp_path}/shop.db"
+    with sqlite3.connect(path) as database:
+        database.executescript("CREATE TABLE clicks (user TEXT, url TEXT); CREATE TABLE delivered_batches (batch TEXT PRIMARY KEY);")
+    records = sinks.jdbc_sink(spark, odd)
+    for run in ("monday", "tuesday"):
+        append_once(records, lambda: Unsteady(path), "clicks", run, batch_rows=100, max_retries=40, backoff_s=0)
+    want = rows_of_spark(records)
+    assert_same_multiset(sqlite3.connect(path).execute("SELECT user, url FROM clicks").fetchall(), want + want, "clicks")
