@@ -201,7 +201,7 @@ class Tagger:
             **self._read_slopes(chars[::-1], "back", kept_back, outer[::-1, :, half:]),
         }
 
-    def train(self, windows: np.ndarray, tags: np.ndarray, epochs: int = 12, rate: float = 0.02, seed: int = 5) -> None:
+    def train(self, windows: np.ndarray, tags: np.ndarray, epochs: int = 16, rate: float = 0.02, seed: int = 5) -> None:
         random, step = np.random.default_rng(seed), 0
         first, second = ({k: np.zeros_like(w) for k, w in self.weights.items()} for _ in range(2))
         for _ in range(epochs):
@@ -228,8 +228,10 @@ class Tagger:
             np.tanh(z, out=z)
             gates += 1
             gates *= 0.5
-            c = f * c + i * g
-            h = np.multiply(o, np.tanh(c), out=states[t])
+            c *= f
+            i *= g
+            c += i
+            h = np.multiply(o, np.tanh(c, out=i), out=states[t])
         return states
 
     def tag(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
