@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.timecols import micros
 from eventlens.operators.patterns import consecutive_hits, first_following
 from eventlens.operators.scan import SizedBuckets
+from eventlens.session import job_folder
 from eventlens.sources import tables
 
 FAIL = "fail"
@@ -91,7 +92,7 @@ PAY_WITHIN_MS = 900_000
 ORDER_SEQ = ["ts_ms", "event_id"]
 
 
-def order_timeout_detect(spark: SparkSession, base: str) -> DataFrame:
+def followed_orders(spark: SparkSession, base: str) -> DataFrame:
     """Each order creation, matched to the order's first later payment within 15 min or timed out.
 
     Events are grouped by order and ordered by (ts_ms, event_id); an order's
@@ -113,6 +114,14 @@ def order_timeout_detect(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def order_timeout_detect(spark: SparkSession, base: str) -> DataFrame:
+    """Follow every order in one pass; matched ones and timed-out ones are written to tables of their own."""
+    folder = job_folder(spark, "order-timeouts")
+    orders = followed_orders(spark, base)
+    orders.write.partitionBy("status").parquet(folder)
+    return spark.read.schema(orders.schema).parquet(folder).select(*orders.columns)
+
+
 ORDER_TIMEOUT_DETECT_SQL = """
 SELECT order_id, user_id, ts_ms AS create_ts_ms,
        CASE WHEN nxt.t - ts_ms < 900000 THEN 'matched' ELSE 'timed_out' END AS status,
@@ -129,7 +138,7 @@ FROM (
 
 def order_pay_matches(spark: SparkSession, base: str) -> DataFrame:
     """Order creations paired with their first later payment within 15 min."""
-    d = order_timeout_detect(spark, base)
+    d = followed_orders(spark, base)
     return d.where(F.col("status") == "matched").select("order_id", "user_id", "create_ts_ms", "pay_ts_ms")
 
 
@@ -140,7 +149,7 @@ SELECT order_id, user_id, create_ts_ms, pay_ts_ms FROM ({ORDER_TIMEOUT_DETECT_SQ
 
 def order_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """Order creations with no payment within 15 min, with their deadline."""
-    d = order_timeout_detect(spark, base)
+    d = followed_orders(spark, base)
     return d.where(F.col("status") == "timed_out").select("order_id", "user_id", "create_ts_ms", "deadline_ms")
 
 
