@@ -31,6 +31,7 @@ def worker_state(make: Callable, *args):
     """
     if (key := (make, *args)) not in _kept:
         _kept.clear()
+        pa.default_memory_pool().release_unused()
         _kept[key] = make(*args)
     return _kept[key]
 
