@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -32,18 +35,23 @@ def components(links: DataFrame) -> DataFrame:
             return edges.toDF("id", "component")
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows and free the shuffle files that it took to make them."""
-    spark = rows.sparkSession
-    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+@contextmanager
+def setting(spark: SparkSession, option: str, value: str) -> Iterator[None]:
+    """Give a session option another value for a while."""
     before = spark.conf.get(option, None)
-    spark.conf.set(option, "true")
+    spark.conf.set(option, value)
     try:
-        return rows.select("*").checkpoint()
+        yield
     finally:
         spark.conf.unset(option) if before is None else spark.conf.set(option, before)
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows and free the shuffle files that it took to make them."""
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return rows.select("*").checkpoint()
+
+
 def in_blocks(rows: DataFrame, group: list[str], key: str, weight: Column, limit: int) -> DataFrame:
     """Deal each group to pairs of blocks that together hold every pair of its rows.
 

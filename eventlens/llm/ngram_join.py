@@ -25,7 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventlens.llm.fingerprints import shingle_hashes
-from eventlens.llm.groups import components, in_blocks, settled
+from eventlens.llm.groups import components, in_blocks, setting, settled
 from eventlens.llm.texts import WordCache, slices, whole_text, worker_state
 
 #: N-grams that a task holds in one block.
@@ -241,6 +241,12 @@ def similar_groups(
     n-grams is at least ``percent`` of 100. Columns: the key, ``n_shingles``
     and ``component_id``. The key must be an integer.
     """
+    # A text's n-grams take more room than the text, so few texts go to a worker at once.
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):
+        return _similar_groups(docs, key, text, size, percent, largest)
+
+
+def _similar_groups(docs: DataFrame, key: str, text: str, size: int, percent: int, largest: int) -> DataFrame:
     ranges = Ranges(percent, largest)
     texts = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
 
