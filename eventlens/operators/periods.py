@@ -16,6 +16,7 @@ time buckets:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,28 +29,34 @@ from eventlens.operators.scan import SizedBuckets
 NONE = np.iinfo(np.int64).min
 
 
-def _stretches(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[tuple[pd.Series, np.ndarray]]:
+def _stretches(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[tuple[dict, np.ndarray]]:
     """First row and sorted times of each run of equal ``by`` columns, also across batches."""
     first, times = None, []
     for pdf in batches:
-        changed = np.zeros(len(pdf), bool)
+        changed, columns = np.zeros(len(pdf), bool), {name: pdf[name].to_numpy() for name in pdf}
         for name in by:
-            values = pdf[name].to_numpy()
+            values = columns[name]
             changed[1:] |= values[1:] != values[:-1]
         cuts = [0, *np.flatnonzero(changed).tolist(), len(pdf)]
         for start, end in zip(cuts, cuts[1:]):
             if start == end:
                 continue
-            row = pdf.iloc[start]
+            row = {name: values[start] for name, values in columns.items()}
             if first is not None and any(row[name] != first[name] for name in by):
                 yield first, np.concatenate(times)
                 first, times = None, []
             first = row if first is None else first
-            times.append(pdf["t"].to_numpy(np.int64)[start:end])
+            times.append(columns["t"][start:end])
     if first is not None:
         yield first, np.concatenate(times)
 
 
+def _frames(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows in frames of 10,000."""
+    while kept := list(islice(rows, 10_000)):
+        yield pd.DataFrame(kept, columns=columns)
+
+
 def exits(times: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
     """Times at which a chain can enter sorted ``times``, and the last report of the chain from each."""
     # A report that is due before the first row, or up to a period after it, decides where the chain enters.
@@ -78,9 +85,9 @@ def period_reports(df: DataFrame, key: str, ts: str, period_ms: int, buckets: Si
     rows = df.select(F.col(key).alias("k"), F.col(ts).alias("t"), bucket.alias("b"))
 
     def summarised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for first, times in _stretches(batches, ["k", "b"]):
-            entries, last = exits(times, period_ms)
-            yield pd.DataFrame({"k": [first.k], "b": [first.b], "n": [len(times)], "entries": [entries], "last": [last], "newest": [times[-1]]})
+        stretches = _stretches(batches, ["k", "b"])
+        rows = ((first["k"], first["b"], len(times), *exits(times, period_ms), times[-1]) for first, times in stretches)
+        yield from _frames(rows, ["k", "b", "n", "entries", "last", "newest"])
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, due, before = None, NONE, 0
@@ -95,19 +102,19 @@ def period_reports(df: DataFrame, key: str, ts: str, period_ms: int, buckets: Si
                     due = int(row.last[np.searchsorted(row.entries, due, side="right")])
             yield pd.DataFrame(incoming, columns=["k", "b", "due", "before"])
 
-    def reported(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def reports(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for first, times in _stretches(batches, ["k", "b"]):
-            due, before, found = int(first.due), int(first.before), []
+            due, before = int(first["due"]), int(first["before"])
             while True:
                 covered = int(np.searchsorted(times, due, side="right"))
-                if due != NONE and (covered < len(times) or first.newest):
-                    found.append((due, before + covered))
+                if due != NONE and (covered < len(times) or first["newest"]):
+                    yield first["k"], due, before + covered
                 if covered == len(times):
                     break
                 due = int(times[covered]) + period_ms
-            if found:
-                fire, n = zip(*found)
-                yield pd.DataFrame({"k": first.k, "fire_ms": fire, "n": n})
+
+    def reported(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _frames(reports(batches), ["k", "fire_ms", "n"])
 
     kind = rows.schema["k"].dataType.simpleString()
     parts = rows.repartition("k", "b").sortWithinPartitions("k", "b", "t").mapInPandas(
