@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import tumbling_start
+from eventlens.operators.scan import Running, SizedBuckets, running_scan
 
 MATCHED = "matched"
 LEFT_ONLY = "left_only"
@@ -47,6 +48,49 @@ def interval_join(
     return joined.select(l[key], *[l[c] for c in left.columns if c != key], *[r[c] for c in right.columns if c != key])
 
 
+def asof_join(left: DataFrame, right: DataFrame, key: str, ts: str, value: str) -> DataFrame:
+    """Each left row with ``value`` of the key's last right row at or before it, however long before.
+
+    Of rows with equal ``ts`` the one with the largest ``value`` is the last.
+    Without such a row, ``value`` is null. Both sides form one sequence per
+    key, and the last right row so far is a running value of it, so a busy key
+    is cut into time buckets and never compared pair by pair.
+    """
+    found, asks = "__asof_row", "__asof_asks"
+    offers = right.select(key, ts, F.struct(ts, value).alias(found), F.lit(0).alias(asks))
+    rows = offers.unionByName(left.withColumn(asks, F.lit(1)), allowMissingColumns=True)
+    scanned = running_scan(rows, [ts, asks], [Running("__asof_last", "max", found)], SizedBuckets(F.col(ts)), keys=[key])
+    return scanned.where(F.col(asks) == 1).select(*left.columns, F.col("__asof_last")[value].alias(value))
+
+
+def within_ranges(points: DataFrame, ranges: DataFrame, key: str, ts: str, start: str, end: str, longest_ms: int) -> DataFrame:
+    """Points joined with the ranges ``[start, end]`` of their key that hold them, for ranges of any length.
+
+    Time is cut into slots of several widths, each eight times the one before.
+    A range lies in one or two slots of the narrowest width that is as long as
+    the range, and a point in one slot of every width up to ``longest_ms``. So
+    a busy key's rows meet only near each other in time.
+
+    ``points`` and ``ranges`` must not share column names other than ``key``.
+    """
+    widths = [60_000]
+    while widths[-1] < longest_ms:
+        widths.append(widths[-1] * 8)
+
+    def slot(time: str, width: Column) -> Column:
+        return F.floor(F.col(time) / width).cast("long")
+
+    width, all_widths = F.col("__width"), F.array(*[F.lit(w).cast("long") for w in widths])
+    fitting = F.array_min(F.filter(all_widths, lambda w: w >= F.col(end) - F.col(start)))
+    placed = ranges.withColumn("__width", fitting)
+    placed = placed.withColumn("__slot", F.explode(F.sequence(slot(start, width), slot(end, width))))
+    spread = points.withColumn("__width", F.explode(all_widths)).withColumn("__slot", slot(ts, width))
+    return (
+        spread.join(placed, [key, "__width", "__slot"]).where(F.col(ts).between(F.col(start), F.col(end)))
+        .drop("__width", "__slot")
+    )
+
+
 def window_join(
     left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, size_ms: int
 ) -> DataFrame:
