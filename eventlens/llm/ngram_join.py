@@ -2,9 +2,10 @@
 
 Exact, in two steps. First, candidates: the hashed n-grams are cut into more
 ranges than two similar sets can differ in, so similar sets agree on all of
-some range, and a digest of each range brings them together. A single common
-phrase does not. Connected candidates are parted once more by their rarest
-n-grams. Then each group that is left is joined by a prefix tree: the sets, in one global order, share their beginnings in the
+some range, and a digest of each range brings them together. They agree on several
+ranges, in fact, so each set may leave out as many of its digests, less one: the
+most frequent ones, which come from common phrases. Connected candidates are
+parted once more by their rarest n-grams. Then each group that is left is joined by a prefix tree: the sets, in one global order, share their beginnings in the
 tree, a set walks down it counting common n-grams once per shared beginning,
 and a branch is left as soon as what remains cannot reach the threshold.
 
@@ -68,17 +69,24 @@ class Ranges:
         most = self.first[1:] - 1
         # n-grams that only one of two sets of at most this size has, if they reach the threshold
         self.differ = (100 - percent) * 2 * most // (100 + percent)
-        self.number = self.differ + np.where(self.differ == 0, 1, 4 + self.differ // 16)
+        # Ranges on which similar sets must agree: twice as many as the smallest set may leave empty, where possible.
+        share, part = percent / 100, (100 - percent) * 2 / (100 + percent)
+        for extra in (16, 8, 4, 2, 1):
+            ranges = part * (1 + 1 / extra)
+            if ranges * np.exp(-share * share / ranges) * 2 <= part / extra:
+                break
+        self.number = self.differ + np.where(self.differ == 0, 1, 4 + self.differ // extra)
 
-    def digests(self, hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        """Digests of the ranges of each set.
+    def digests(self, hashes: np.ndarray, starts: np.ndarray) -> list[list[tuple[int, np.ndarray]]]:
+        """For each set and size class, the digests of its ranges and how many of them it may leave out.
 
         Empty ranges count only for a set that has so many of them that all
-        its agreement with another could lie there.
+        its agreement with another could lie there. The lowest bit of a digest
+        tells a set's two classes apart.
         """
         sizes = np.diff(starts)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        found: list[list[np.ndarray]] = [[] for _ in sizes]
+        found: list[list[tuple[int, np.ndarray]]] = [[] for _ in sizes]
         own = np.searchsorted(self.first, sizes, side="right") - 1
         for level in (own, own + 1):
             number = self.number[np.maximum(level, 0)].astype(np.uint64)
@@ -93,12 +101,19 @@ class Ranges:
             ends = np.searchsorted(text[cuts], np.arange(len(sizes) + 1))
             for i in np.flatnonzero(sizes):
                 rows = slice(ends[i], ends[i + 1])
-                found[i].append(digests[rows])
-                spare = int(number[i]) - (ends[i + 1] - ends[i])
-                if spare >= int(number[i]) - int(self.differ[level[i]]):
+                own_digests = digests[rows]
+                spare = int(number[i]) - len(own_digests)
+                agree = int(number[i]) - int(self.differ[level[i]])
+                if spare >= agree:
                     empty = np.setdiff1d(np.arange(int(number[i])), part[cuts[rows]]).astype(np.uint64)
-                    found[i].append(((np.uint64(level[i]) << np.uint64(32) | empty) * MIX * MIX).astype(np.int64))
-        return [np.concatenate(parts) if parts else np.zeros(0, np.int64) for parts in found]
+                    empty = ((np.uint64(level[i]) << np.uint64(32) | empty) * MIX * MIX).astype(np.int64)
+                    own_digests = np.concatenate([own_digests, empty])
+                found[i].append((max(0, agree - spare - 1), own_digests & ~1 | int(level[i]) & 1))
+        return found
+
+
+def _offsets(lists: list) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum([len(part) for part in lists], dtype=np.int64)]).astype(np.int32))
 
 
 def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -250,19 +265,14 @@ def _similar_groups(docs: DataFrame, key: str, text: str, size: int, percent: in
     ranges = Ranges(percent, largest)
     texts = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
 
-    @F.arrow_udf("struct<n:long,content:binary,digests:array<long>>")
+    @F.arrow_udf("array<struct<spare:int,digests:array<long>>>")
     def sets(rows: pa.Array) -> pa.Array:
-        number, content, digests = [], [], []
-        for _, run in slices(rows, 1_000_000):
-            hashes, starts = ngram_sets(run, size)
-            number.append(np.diff(starts))
-            content += [xxhash.xxh3_128_digest(hashes[a:b].tobytes()) for a, b in zip(starts, starts[1:])]
-            digests += ranges.digests(hashes, starts)
-        flat = np.concatenate([np.zeros(0, np.int64), *digests])
-        offsets = np.concatenate([[0], np.cumsum([len(d) for d in digests], dtype=np.int64)]).astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate([np.zeros(0, np.int64), *number])), pa.array(content, pa.binary()),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["n", "content", "digests"]
+        found = [classes for _, run in slices(rows, 1_000_000) for classes in ranges.digests(*ngram_sets(run, size))]
+        spare = [left_out for classes in found for left_out, _ in classes]
+        digests = [own for classes in found for _, own in classes]
+        lists = pa.ListArray.from_arrays(_offsets(digests), pa.array(np.concatenate([np.zeros(0, np.int64), *digests])))
+        return pa.ListArray.from_arrays(
+            _offsets(found), pa.StructArray.from_arrays([pa.array(spare, pa.int32()), lists], ["spare", "digests"])
         )
 
     @F.arrow_udf("struct<n:long,content:binary>")
@@ -279,14 +289,17 @@ def _similar_groups(docs: DataFrame, key: str, text: str, size: int, percent: in
     firsts = members.filter("n > 0").groupBy("content").agg(F.min("id").alias("first"), F.first("n").alias("n"))
     firsts = firsts.checkpoint()
 
-    marked = texts.select("id", sets.asNondeterministic()("text").alias("s")).filter("s.n > 0")
     dealt = (
-        marked.select("id", "s.digests")
-        .join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-        .select("id", F.explode("digests").alias("digest"))
+        texts.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+        .select("id", F.inline(sets.asNondeterministic()("text")))
+        .select("id", "spare", F.explode("digests").alias("digest"))
     )
+    shared = dealt.withColumn("sets", F.count("*").over(W.partitionBy("digest"))).filter("sets > 1")
+    # One order for all sets: the rarest digest that two similar sets share is then left out by neither.
+    place = F.row_number().over(W.partitionBy("id", F.col("digest").bitwiseAND(1)).orderBy(F.desc("sets"), "digest"))
+    telling = shared.withColumn("place", place).filter("place > spare").select("id", "digest")
     least = F.min("id").over(W.partitionBy("digest")).alias("near")
-    candidates = dealt.select("id", least).filter("id != near")
+    candidates = telling.select("id", least).filter("id != near").distinct()
     clusters = components(settled(candidates))
     clusters = clusters.union(clusters.select("component", "component").distinct())
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -284,7 +285,7 @@ def test_different_text_beside_a_shared_passage_stays(spark):
     assert kept == {1: "ohxwfmcflckv" + passage, 2: "gdksrfeaewaf"}
 
 
-@pytest.mark.parametrize("percent", [50, 85])
+@pytest.mark.parametrize("percent", [50, 80, 85])
 def test_similar_sets_link(spark, percent):
     pick = random.Random(percent)
     texts = [" ".join(pick.choices(WORDS[:9], k=pick.randrange(0, 40))) for _ in range(40)]
@@ -306,6 +307,23 @@ def test_similar_sets_link(spark, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_similar_sets_share_a_digest_that_neither_leaves_out(percent):
+    pick, sets = np.random.default_rng(percent), []
+    common = pick.integers(0, 2**64, 60, np.uint64)  # a passage that all sets hold
+    for size in (1, 2, 5, 30, 400, 2000):
+        base = np.append(pick.integers(0, 2**64, size, np.uint64), common[: size // 2])
+        sets += [np.unique(np.append(base[int(len(base) * cut) :], pick.integers(0, 2**64, new, np.uint64)))
+                 for cut in (0, 0.05, 0.1, 0.18) for new in (0, 1, size // 20)]
+    starts = np.cumsum([0, *map(len, sets)])
+    digests = ngram_join.Ranges(percent, 1 << 31).digests(np.concatenate(sets), starts)
+    number = Counter(int(d) for classes in digests for _, own in classes for d in own)
+    kept = [{d for spare, own in classes for d in sorted(map(int, own), key=lambda d: (-number[d], d))[spare:]} for classes in digests]
+    near = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+            if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))]
+    assert near and all(kept[i] & kept[j] for i, j in near)
+
+
 def test_digest_columns(spark, sf001):
     row = jobs.byte_tokens(spark, sf001).orderBy("doc_id").first()
     text = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").first().text
