@@ -347,3 +347,19 @@ def test_joined_sets_are_connected_as_by_brute_force():
         return group
 
     assert similar and groups(ngram_join.joined(np.arange(60), sets, np.zeros(60), 80)) == groups(similar)
+
+
+def test_repeats_are_sought_in_parts(spark, monkeypatch):
+    """No step holds more than a part of the repeated stretches at once."""
+    passage = " ".join(f"word{n * n}" for n in range(2000))
+    rows = spark.createDataFrame([(1, passage), (2, passage)], "doc_id long, text string")
+    sizes, settled = [], substrings.settled
+
+    def counted(frame):
+        sizes.append((done := settled(frame)).count())
+        return done
+
+    monkeypatch.setattr(substrings, "settled", counted)
+    found = {r.doc_id: r.n_removed for r in substrings.without_repeats(rows).collect()}
+    assert found == {1: 0, 2: len(passage)}
+    assert max(sizes) < 0.75 * sum(sizes)
