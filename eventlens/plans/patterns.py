@@ -92,17 +92,20 @@ PAY_WITHIN_MS = 900_000
 ORDER_SEQ = ["ts_ms", "event_id"]
 
 
-def followed_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Each order creation, matched to the order's first later payment within 15 min or timed out.
+def with_payment(events: DataFrame) -> DataFrame:
+    """Each order creation, with the time of the order's first later payment as ``_pay_ts``.
 
     Events are grouped by order and ordered by (ts_ms, event_id); an order's
     events are few, so the window per order stays small.
     """
-    events = tables.orders(spark, base)
     nxt = first_following(
         events, "order_id", ORDER_SEQ, F.col("event_type") == F.lit("pay"), F.col("ts_ms"), "_pay_ts"
     )
-    creates = nxt.where(F.col("event_type") == F.lit("create"))
+    return nxt.where(F.col("event_type") == F.lit("create"))
+
+
+def outcomes(creates: DataFrame) -> DataFrame:
+    """Creations from ``with_payment`` as matched within 15 min or timed out."""
     matched = F.col("_pay_ts").isNotNull() & (F.col("_pay_ts") - F.col("ts_ms") < F.lit(PAY_WITHIN_MS))
     return creates.select(
         "order_id",
@@ -114,6 +117,11 @@ def followed_orders(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def followed_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Each order creation, matched to the order's first later payment within 15 min or timed out."""
+    return outcomes(with_payment(tables.orders(spark, base)))
+
+
 def order_timeout_detect(spark: SparkSession, base: str) -> DataFrame:
     """Follow every order in one pass; matched ones and timed-out ones are written to tables of their own."""
     folder = job_folder(spark, "order-timeouts")

@@ -31,6 +31,7 @@ from eventlens.session import job_folder
 from eventlens.sources import tables
 from eventlens.sources.lines import CLICK_LAYOUTS, OK, REJECTED, parse_click_lines
 from eventlens.streaming import stateful
+from eventlens.streaming.carried import CarriedTable
 from eventlens.streaming.replay import END_MARKER, FAR_FUTURE_MS, Replay, not_marker, run_restarted, watermarked
 
 FAR_FUTURE_TS = dt.datetime(9999, 12, 31, 23, 59, 59)
@@ -271,28 +272,43 @@ def stream_payment_reconcile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
-    """Order creations matched to payments as they arrive, or timed out when 15 min of event time pass."""
+    """Order creations matched to payments as they arrive, or timed out when 15 min of event time pass.
+
+    After each micro-batch every later event is newer than the watermark. So a
+    creation is settled once its payment or its deadline is behind it. The
+    others, and payments that they or later creations may need, are carried on.
+    """
     job = job_folder(spark, "stream-order-timeouts")
     replay = Replay(spark, tables.orders(spark, base), "received_at", f"{job}/source")
-    out, delay = f"{job}/out", replay.delay()
+    out, delay = f"{job}/out", int(replay.delay().split()[0])
+    event = "order_id string, user_id string, event_type string, ts_ms bigint, event_id bigint"
+    waiting, clock = CarriedTable(f"{job}/waiting", event), CarriedTable(f"{job}/clock", "newest bigint")
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        times = batch.select(F.col("ts_ms").alias("newest")).unionByName(clock.before(session, batch_id))
+        newest = times.agg(F.max("newest").alias("newest")).checkpoint()
+        passed = F.lit((newest.first()[0] or 0) - delay)
+        wanted = batch.where(not_marker() & F.col("event_type").isin("create", "pay"))
+        events = wanted.select("order_id", "user_id", "event_type", "ts_ms", "event_id").unionByName(
+            waiting.before(session, batch_id)
+        ).checkpoint()
+        creates = _patterns.with_payment(events).checkpoint()
+        deadline = F.col("ts_ms") + _patterns.PAY_WITHIN_MS
+        settled = F.least("_pay_ts", deadline) <= passed
+        _patterns.outcomes(creates.where(settled)).write.mode("overwrite").partitionBy("status").parquet(
+            f"{out}/batch_id={batch_id}"
+        )
+        pays = events.where((F.col("event_type") == "pay") & (deadline > passed))
+        waiting.leave(creates.where(~settled).drop("_pay_ts").unionByName(pays), batch_id)
+        clock.leave(newest, batch_id)
 
     def start(ck):
-        s = watermarked(replay.stream().withColumn("event_ts", event_ts("ts_ms")), F.lit(True), "event_ts", delay)
-        s = s.select("order_id", "user_id", "event_type", "ts_ms", "event_id", "event_ts")
-        result = s.groupBy("order_id").applyInPandasWithState(
-            stateful.order_timeouts(900_000),
-            "order_id string, user_id string, create_ts_ms bigint, status string, pay_ts_ms bigint, deadline_ms bigint",
-            "creates string, pays string",
-            "append",
-            "EventTimeTimeout",
-        )
-        return (
-            result.writeStream.format("parquet").outputMode("append").partitionBy("status")
-            .option("checkpointLocation", ck).trigger(availableNow=True).start(out)
-        )
+        return replay.stream().writeStream.foreachBatch(settle).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
     run_restarted([replay], start, f"{job}/checkpoint", [{"ts_ms": FAR_FUTURE_MS, "received_at": FAR_FUTURE_TS}])
-    return spark.read.parquet(out).select(
+    columns = "order_id string, user_id string, create_ts_ms bigint, status string, pay_ts_ms bigint, deadline_ms bigint"
+    return spark.read.schema(columns).parquet(out).select(
         "order_id", "user_id", "create_ts_ms", "status", "pay_ts_ms", "deadline_ms"
     )
 

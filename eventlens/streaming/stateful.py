@@ -8,7 +8,6 @@ checkpoint, so a restart resumes where the stream stopped.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -90,64 +89,3 @@ def reconcile_orders(tolerance_ms: int):
             state.setTimeoutTimestamp(max(min(waiting) + tolerance_ms, state.getCurrentWatermarkMs() + 1))
 
     return run
-
-
-def order_timeouts(within_ms: int):
-    """Pair each order creation with its first later payment, or time it out, as the watermark allows.
-
-    Events of the order are kept in state. A create is settled once the
-    first payment after it (in (ts, id) order) is behind the watermark, or,
-    with no such payment, once the watermark passes its deadline. Payments
-    behind the watermark that no waiting create can use are dropped.
-    """
-
-    def settle(creates, pays, wm):
-        out, waiting, wake = [], [], None
-        for c in creates:
-            ts_c, id_c, user = c
-            later = [p for p in pays if (p[0], p[1]) > (ts_c, id_c)]
-            first = min(later) if later else None
-            deadline = ts_c + within_ms
-            if first is not None and first[0] <= wm:
-                ok = first[0] - ts_c < within_ms
-                out.append((user, ts_c, "matched" if ok else "timed_out", first[0] if ok else None, deadline))
-            elif first is None and wm >= deadline:
-                out.append((user, ts_c, "timed_out", None, deadline))
-            else:
-                waiting.append(c)
-                t = first[0] if first is not None else deadline
-                wake = t if wake is None else min(wake, t)
-        if waiting:
-            lo = min((c[0], c[1]) for c in waiting)
-            pays = [p for p in pays if p[0] > wm or (p[0], p[1]) > lo]
-        else:
-            pays = [p for p in pays if p[0] > wm]
-        return out, waiting, pays, wake
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        creates, pays = ([], []) if not state.exists else (json.loads(state.get[0]), json.loads(state.get[1]))
-        creates = [tuple(c) for c in creates]
-        pays = [tuple(p) for p in pays]
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for ts, eid, etype, user in zip(pdf["ts_ms"], pdf["event_id"], pdf["event_type"], pdf["user_id"]):
-                    if etype == "create":
-                        creates.append((int(ts), int(eid), None if pd.isna(user) else user))
-                    elif etype == "pay":
-                        pays.append((int(ts), int(eid)))
-        wm = state.getCurrentWatermarkMs()
-        settled, creates, pays, wake = settle(creates, pays, wm)
-        if creates or pays:
-            state.update((json.dumps(creates), json.dumps(pays)))
-            horizon = wake if wake is not None else max(p[0] for p in pays)
-            state.setTimeoutTimestamp(max(horizon, wm + 1))
-        else:
-            state.remove()
-        if not settled:
-            return
-        rows = [(key[0], user, ts_c, status, pay, deadline) for user, ts_c, status, pay, deadline in settled]
-        yield pd.DataFrame(
-            rows, columns=["order_id", "user_id", "create_ts_ms", "status", "pay_ts_ms", "deadline_ms"]
-        ).astype({"create_ts_ms": "int64", "pay_ts_ms": "Int64", "deadline_ms": "int64"})
-
-    return run

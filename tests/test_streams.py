@@ -99,3 +99,12 @@ def test_followups_wait_for_real_time_and_survive_a_restart(spark, odd):
 def test_waiting_rows_leave_the_join_after_their_retention(spark, odd):
     whole = streams.stream_history_join(spark, odd).count()
     assert 0 < streams.stream_history_join(spark, odd, retention="1 hour").count() < whole
+
+
+@pytest.mark.parametrize("job", [streams.stream_order_timeouts], ids=lambda job: job.__name__)
+def test_keys_are_not_handed_to_python_one_by_one(spark, odd, monkeypatch, job):
+    def per_key(*_args, **_kwargs):
+        raise AssertionError("one Python call for each key")
+
+    monkeypatch.setattr(type(spark.range(1).groupBy("id")), "applyInPandasWithState", per_key)
+    assert job(spark, odd).count()
