@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import space_tokens
@@ -243,32 +243,73 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_payment_reconcile(spark: SparkSession, base: str) -> DataFrame:
-    """App and provider payment streams reconciled per order, each order reported once."""
+    """App and provider payment streams reconciled per order, each order reported once.
+
+    After each micro-batch every later payment is newer than the watermark. So
+    the earliest payment of a side is final once it is behind it, and has no
+    partner if the tolerance has passed too. What was reported is remembered, so
+    a retry is never taken for a new order.
+    """
     job = job_folder(spark, "stream-reconcile")
     app = Replay(spark, tables.app_payments(spark, base), "ts_ms", f"{job}/app")
     prov = Replay(spark, tables.provider_payments(spark, base), "ts_ms", f"{job}/provider")
-    out, delays = f"{job}/out", (app.delay(), prov.delay())
+    out, tolerance = f"{job}/out", 5_000
+    delays = {"app": int(app.delay().split()[0]), "provider": int(prov.delay().split()[0])}
+    orders = CarriedTable(f"{job}/orders", "order_id string, app bigint, prov bigint, app_done boolean, prov_done boolean")
+    clocks = CarriedTable(f"{job}/clocks", "side string, upto bigint")
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        is_app = F.col("side") == "app"
+        upto = F.col("ts_ms") - F.when(is_app, delays["app"]).otherwise(delays["provider"])
+        times = batch.select("side", upto.alias("upto")).unionByName(clocks.before(session, batch_id))
+        times = times.groupBy("side").agg(F.max("upto").alias("upto")).checkpoint()
+        # Two rows at most, one per stream.
+        sides, passed = times.agg(F.count("upto"), F.min("upto")).first()
+        new = batch.where(not_marker()).select(
+            "order_id", F.when(is_app, F.col("ts_ms")).alias("app"), F.when(~is_app, F.col("ts_ms")).alias("prov"),
+            F.lit(False).alias("app_done"), F.lit(False).alias("prov_done"),
+        )
+        # A reported side keeps its time, as all later payments are newer.
+        state = new.unionByName(orders.before(session, batch_id)).groupBy("order_id").agg(
+            F.min("app").alias("app"), F.min("prov").alias("prov"),
+            F.max("app_done").alias("app_done"), F.max("prov_done").alias("prov_done"),
+        )
+        passed = F.lit(passed if sides == 2 else None).cast("long")
+
+        def final(time: str) -> Column:
+            return F.coalesce(F.col(time) <= passed, F.lit(False))
+
+        close = F.coalesce(F.abs(F.col("app") - F.col("prov")) <= tolerance, F.lit(False))
+        matched = final("app") & final("prov") & close & ~F.col("app_done") & ~F.col("prov_done")
+
+        def alone(time: str, other: str) -> Column:
+            """Final, and no payment of the other side can match any more."""
+            return final(time) & ~F.col(f"{time}_done") & ~close & (final(other) | (F.col(time) + tolerance <= passed))
+
+        state = state.withColumns({"matched": matched, "left": alone("app", "prov"), "right": alone("prov", "app")}).checkpoint()
+        none = F.lit(None).cast("long")
+        found = F.array(
+            F.when(F.col("matched"), F.struct(F.lit("matched").alias("status"), F.col("app").alias("app_ts_ms"), F.col("prov").alias("provider_ts_ms"))),
+            F.when(F.col("left"), F.struct(F.lit("left_only").alias("status"), F.col("app").alias("app_ts_ms"), none.alias("provider_ts_ms"))),
+            F.when(F.col("right"), F.struct(F.lit("right_only").alias("status"), none.alias("app_ts_ms"), F.col("prov").alias("provider_ts_ms"))),
+        )
+        rows = state.select("order_id", F.explode(F.filter(found, lambda row: row.isNotNull())).alias("r")).select("order_id", "r.*")
+        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        orders.leave(state.select(
+            "order_id", "app", "prov", (F.col("app_done") | F.col("matched") | F.col("left")).alias("app_done"),
+            (F.col("prov_done") | F.col("matched") | F.col("right")).alias("prov_done"),
+        ), batch_id)
+        clocks.leave(times, batch_id)
 
     def start(ck):
         a = app.stream().select("order_id", F.lit("app").alias("side"), "ts_ms", END_MARKER)
         p = prov.stream().select("order_id", F.lit("provider").alias("side"), "ts_ms", END_MARKER)
-        a = watermarked(a.withColumn("event_ts", event_ts("ts_ms")), F.lit(True), "event_ts", delays[0])
-        p = watermarked(p.withColumn("event_ts", event_ts("ts_ms")), F.lit(True), "event_ts", delays[1])
-        both = a.unionByName(p)
-        result = both.groupBy("order_id").applyInPandasWithState(
-            stateful.reconcile_orders(5_000),
-            "order_id string, status string, app_ts_ms bigint, provider_ts_ms bigint",
-            "app_ts long, prov_ts long, app_done boolean, prov_done boolean",
-            "append",
-            "EventTimeTimeout",
-        )
-        return result.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck).trigger(
-            availableNow=True
-        ).start(out)
+        return a.unionByName(p).writeStream.foreachBatch(settle).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
     marker = {"ts_ms": FAR_FUTURE_MS}
     run_restarted([app, prov], start, f"{job}/checkpoint", [marker, marker])
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def stream_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
