@@ -20,7 +20,7 @@ from eventlens.functions.text import space_tokens
 from eventlens.functions.timecols import event_ts, micros, tumbling_start
 from eventlens.operators.joins import validity_ranges
 from eventlens.operators.lateness import lateness_class
-from eventlens.operators.scan import Running, running_scan
+from eventlens.operators.scan import Running, SizedBuckets, running_scan
 from eventlens.plans import ingest as _ingest
 from eventlens.plans import joins as _joins
 from eventlens.plans import lateness as _lateness
@@ -355,28 +355,38 @@ def stream_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_login_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Per-user login state machine over the stream, alerting on third and later consecutive failures."""
+    """Per-user login state machine over the stream, alerting on third and later consecutive failures.
+
+    A user's state is the length of the run of failures that they ended with.
+    Within a micro-batch, runs are told by running counts, so a busy user's
+    logins are spread over many tasks.
+    """
     job = job_folder(spark, "stream-login-alerts")
     replay = Replay(spark, tables.logins(spark, base), "received_at", f"{job}/source")
-    out = f"{job}/out"
+    runs, out = CarriedTable(f"{job}/runs", "user_id string, before bigint"), f"{job}/out"
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        known = runs.before(batch.sparkSession, batch_id)
+        logins = batch.where(not_marker() & F.col("user_id").isNotNull())
+        logins = logins.select("user_id", "login_id", "event_type", "ts_ms", "received_at").checkpoint()
+        order, failed = ["received_at", "login_id"], F.col("event_type") == "fail"
+        bucket = SizedBuckets(micros("received_at")).resolve(logins)
+        rows = running_scan(logins, order, [Running("fails", "count", F.when(failed, 1))], bucket, ["user_id"])
+        # The count at the last login that was no failure is where the run began.
+        rows = running_scan(rows, order, [Running("base", "max", F.when(~failed, F.col("fails")))], bucket, ["user_id"])
+        run = F.col("fails") - F.coalesce("base", -F.coalesce("before", F.lit(0)))
+        rows = rows.join(known, "user_id", "left").withColumn("run", run).checkpoint()
+        rows.where(failed & (F.col("run") >= 3)).select("user_id", "login_id", "ts_ms").write.mode("overwrite").parquet(
+            f"{out}/batch_id={batch_id}"
+        )
+        last = rows.groupBy("user_id").agg(F.max(F.struct(*order, "run"))["run"].alias("before"))
+        runs.leave(last.unionByName(known.join(last, "user_id", "left_anti")), batch_id)
 
     def start(ck):
-        s = replay.stream().where(not_marker() & F.col("user_id").isNotNull())
-        result = s.select("user_id", "login_id", "event_type", "ts_ms", "received_at").groupBy(
-            "user_id"
-        ).applyInPandasWithState(
-            stateful.login_alerts,
-            "user_id string, login_id bigint, ts_ms bigint",
-            "machine string",
-            "append",
-            "NoTimeout",
-        )
-        return result.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck).trigger(
-            availableNow=True
-        ).start(out)
+        return replay.stream().writeStream.foreachBatch(alert).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
     run_restarted([replay], start, f"{job}/checkpoint", None)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def stream_interval_join(spark: SparkSession, base: str) -> DataFrame:

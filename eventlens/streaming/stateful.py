@@ -13,31 +13,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
-# Login failure machine: states and the event that advances them.
-INITIAL, S1, S2 = "Initial", "S1", "S2"
-FAIL = "fail"
-
-
-def login_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Initial -> S1 -> S2 on failures; a failure in S2 alerts; anything else resets."""
-    current = state.get[0] if state.exists else INITIAL
-    rows = pd.concat(list(batches), ignore_index=True)
-    alerts = []
-    if not rows.empty:
-        rows = rows.sort_values(["received_at", "login_id"], kind="mergesort")
-        for login_id, ts, event in zip(rows["login_id"], rows["ts_ms"], rows["event_type"]):
-            if event == FAIL:
-                if current == S2:
-                    alerts.append((key[0], int(login_id), None if pd.isna(ts) else int(ts)))
-                current = S2 if current in (S1, S2) else S1
-            else:
-                current = INITIAL
-    state.update((current,))
-    if alerts:
-        yield pd.DataFrame(alerts, columns=["user_id", "login_id", "ts_ms"]).astype(
-            {"login_id": "int64", "ts_ms": "Int64"}
-        )
-
 
 def previous_actions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Each action with the same user's previous action, carried across micro-batches."""

@@ -101,7 +101,7 @@ def test_waiting_rows_leave_the_join_after_their_retention(spark, odd):
     assert 0 < streams.stream_history_join(spark, odd, retention="1 hour").count() < whole
 
 
-@pytest.mark.parametrize("job", [streams.stream_order_timeouts, streams.stream_payment_reconcile], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [streams.stream_order_timeouts, streams.stream_payment_reconcile, streams.stream_login_alerts], ids=lambda job: job.__name__)
 def test_keys_are_not_handed_to_python_one_by_one(spark, odd, monkeypatch, job):
     def per_key(*_args, **_kwargs):
         raise AssertionError("one Python call for each key")
