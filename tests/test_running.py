@@ -3,6 +3,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators import scan
 from eventlens.operators.periods import period_reports
 from eventlens.operators.scan import SizedBuckets
 from eventlens.plans import running as plans
@@ -83,3 +84,11 @@ def test_one_wrong_clock_leaves_buckets_small(spark):
     assert max(r["count"] for r in sizes) <= 2 * 40_000 / 16
     ordered = [r.b for r in rows.select("t", number.alias("b")).orderBy("t").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_more_rows_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 50)
+    rows = spark.range(2_000).selectExpr("id", "id % 7 AS user")
+    counted = scan.running_scan(rows, ["id"], [scan.Running("n", "count")], scan.SizedBuckets(rows["id"]), keys=["user"])
+    assert counted.rdd.getNumPartitions() == 40
+    assert all(r.n == r.id // 7 + 1 for r in counted.collect())
