@@ -92,3 +92,11 @@ def test_more_rows_take_more_tasks(spark, monkeypatch):
     counted = scan.running_scan(rows, ["id"], [scan.Running("n", "count")], scan.SizedBuckets(rows["id"]), keys=["user"])
     assert counted.rdd.getNumPartitions() == 40
     assert all(r.n == r.id // 7 + 1 for r in counted.collect())
+
+
+def test_more_rows_take_more_tasks_over_all_users(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 50)
+    rows = spark.range(2_000).select("id")
+    largest = scan.running_scan(rows, ["id"], [scan.Running("n", "max", "id")], scan.SizedBuckets(rows["id"]))
+    assert largest.rdd.getNumPartitions() == 40
+    assert all(r.n == r.id for r in largest.collect())
