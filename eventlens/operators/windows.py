@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import col_of, sliding_starts, tumbling_start
+from eventlens.operators.scan import in_enough_tasks
 
 WINDOW_START = "window_start"
 WINDOW_END = "window_end"
@@ -73,16 +74,18 @@ def sliding_views_per_visitor(df: DataFrame, ts: str, user: str, size_ms: int, s
 
     Rows are first counted per (pane, user), with panes of ``gcd(size,
     slide)``, so the replication into overlapping windows works on
-    pre-aggregated pairs instead of raw rows.
+    pre-aggregated pairs instead of raw rows. Both steps take as many tasks as
+    the rows need.
     """
-    pane = math.gcd(size_ms, slide_ms)
+    pane, rows = math.gcd(size_ms, slide_ms), df.count()
     panes = (
-        df.select(user, tumbling_start(ts, pane).alias("_pane"))
+        in_enough_tasks(df.select(user, tumbling_start(ts, pane).alias("_pane")), rows, "_pane", user)
         .groupBy("_pane", user)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    spread = panes.select(user, "_n", F.explode(sliding_starts("_pane", size_ms, slide_ms)).alias(WINDOW_START))
     per_user = (
-        panes.withColumn(WINDOW_START, F.explode(sliding_starts("_pane", size_ms, slide_ms)))
+        in_enough_tasks(spread, rows * math.ceil(size_ms / slide_ms), WINDOW_START, user)
         .groupBy(WINDOW_START, user)
         .agg(F.sum("_n").alias("_n"))
     )

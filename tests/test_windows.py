@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators import scan
 from eventlens.operators import windows as W
 from eventlens.plans import windows as plans
 from tests.oracle import assert_same_multiset, duck, rows_of_spark, rows_of_sql
@@ -87,3 +88,14 @@ def test_sliding_when_slide_does_not_divide_size(spark):
             if s <= t < s + 10000:
                 want[s] = want.get(s, 0) + 1
     assert got == sorted(want.items())
+
+
+def test_views_per_visitor_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 50)
+    sizes, frame = [], type(spark.range(1))
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, n, *keys: sizes.append(n) or repartition(df, n, *keys))
+    rows = spark.range(2_000).selectExpr("id * 1000 AS ts_ms", "id % 3 AS user")
+    found = W.sliding_views_per_visitor(rows, "ts_ms", "user", 10_000, 2_000).collect()
+    assert sizes == [40, 200]
+    assert sum(r.pv for r in found) == 10_000
