@@ -1,6 +1,8 @@
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators.joins import asof_join, within_ranges
 from eventlens.operators.links import connected
@@ -77,6 +79,13 @@ def test_connected_joins_chains_stars_and_repeated_links(spark):
     assert connected(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
+def test_long_chains_are_planned_in_time(spark):
+    links = spark.range(20_000).select("id", (F.col("id") + 1).alias("next"))
+    began = time.monotonic()
+    assert connected(links).agg(F.count("id"), F.max("group")).first() == (20_001, 0)
+    assert time.monotonic() - began < 120
+
+
 def test_asof_join_takes_the_last_row(spark):
     offers = [("u", t, f"{t}{c}") for t in (10, 20, 20, 90) for c in "ab"] + [("v", 50, "v")]
     asks = [("u", t, n) for n, t in enumerate((5, 10, 19, 20, 21, 90, 95, 95))] + [("w", 50, 99)]
