@@ -36,6 +36,9 @@ from eventlens.streaming.replay import END_MARKER, FAR_FUTURE_MS, Replay, not_ma
 
 FAR_FUTURE_TS = dt.datetime(9999, 12, 31, 23, 59, 59)
 
+#: Clicks that the early firing counts take in at once, about.
+EARLY_FIRING_ROWS = 20_000_000
+
 
 def _batch_writer(folder: str):
     """foreachBatch body that writes each micro-batch to its own folder, replacing a replayed batch."""
@@ -501,23 +504,27 @@ def stream_action_rule_match(spark: SparkSession, base: str) -> DataFrame:
 def stream_early_firing_url_count(spark: SparkSession, base: str) -> DataFrame:
     """Running views per URL in a 10 s window, reported as event time passes each second and the window's end.
 
-    A click counts at every later tick of its window, so each tick is a group
-    of its own, which the watermark closes and reports once. Ticks lie up to
-    10 s after their clicks, so the watermark waits that much longer.
+    One group for each URL and window counts the clicks up to every tick. The
+    watermark closes it with its window, and its ticks are reported then, each
+    once. The input comes in parts of a fixed size, so a micro-batch and what
+    it keeps open don't grow with the whole input.
     """
     job = job_folder(spark, "stream-early-firing")
-    replay = Replay(spark, tables.clicks(spark, base), "received_at", f"{job}/source")
-    out, delay = f"{job}/out", int(replay.delay().split()[0])
+    replay = Replay(spark, tables.clicks(spark, base), "received_at", f"{job}/source", EARLY_FIRING_ROWS)
+    out, delay = f"{job}/out", replay.delay()
+    offsets = [*range(0, 10_000, 1_000), 9_999]
 
     def start(ck):
-        s = replay.stream().withColumn("window_start", tumbling_start("ts_ms", 10_000))
-        ticks = F.array(*[F.col("window_start") + k for k in (*range(0, 10_000, 1_000), 9_999)])
-        s = s.withColumn("tick_ms", F.explode(F.filter(ticks, lambda tick: tick >= F.col("ts_ms"))))
-        s = watermarked(s.withColumn("tick", event_ts("tick_ms")), F.col("url").isNotNull(), "tick", f"{delay + 10_000} milliseconds")
-        counts = s.groupBy("tick", "tick_ms", "url", "window_start").agg(F.count(F.lit(1)).alias("count")).select(
-            "url", "window_start", (F.col("window_start") + 10_000).alias("window_end"), "tick_ms", "count"
-        )
-        return counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck).trigger(
+        s = watermarked(replay.stream().withColumn("event_ts", event_ts("ts_ms")), F.col("url").isNotNull() & F.col("ts_ms").isNotNull(), "event_ts", delay)
+        into = F.col("ts_ms") - tumbling_start("ts_ms", 10_000)
+        seen = [F.count_if(into <= offset).alias(f"upto_{offset}") for offset in offsets]
+        counts = s.groupBy(F.window("event_ts", "10 seconds"), "url").agg(*seen)
+        window_start = F.unix_millis(F.col("window.start"))
+        ticks = F.array(*[F.struct((window_start + offset).alias("tick_ms"), F.col(f"upto_{offset}").alias("count")) for offset in offsets])
+        reports = counts.select(
+            "url", window_start.alias("window_start"), F.unix_millis(F.col("window.end")).alias("window_end"), F.inline(ticks)
+        ).where(F.col("count") > 0)
+        return reports.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck).trigger(
             availableNow=True
         ).start(out)
 

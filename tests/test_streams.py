@@ -78,6 +78,15 @@ def test_cutting_the_input_otherwise_changes_nothing(spark, odd, job, sql):
     assert_same_multiset(rows_of_spark(job(spark, odd, rows_per_group=rows // 5)), rows_of_sql(duck(odd), sql), job.__name__)
 
 
+def test_early_firing_takes_its_input_in_parts(spark, odd, monkeypatch):
+    delivered, deliver = [], streams.Replay.deliver
+    monkeypatch.setattr(streams.Replay, "deliver", lambda replay, number: delivered.append(number) or deliver(replay, number))
+    monkeypatch.setattr(streams, "EARLY_FIRING_ROWS", spark.read.parquet(f"{odd}/click_events.parquet").count() // 5)
+    got = rows_of_spark(streams.stream_early_firing_url_count(spark, odd))
+    assert_same_multiset(got, rows_of_sql(duck(odd), streams.STREAM_EARLY_FIRING_URL_COUNT_SQL))
+    assert len(delivered) >= 5
+
+
 def test_a_repeated_batch_finds_the_same_carried_state(spark, tmp_path):
     table = CarriedTable(str(tmp_path), "n bigint")
     for batch in range(4):
