@@ -100,3 +100,11 @@ def test_more_rows_take_more_tasks_over_all_users(spark, monkeypatch):
     largest = scan.running_scan(rows, ["id"], [scan.Running("n", "max", "id")], scan.SizedBuckets(rows["id"]))
     assert largest.rdd.getNumPartitions() == 40
     assert all(r.n == r.id for r in largest.collect())
+
+
+def test_tasks_get_about_equal_shares_over_all_users(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 200)
+    rows = spark.range(8_000).select("id")
+    largest = scan.running_scan(rows, ["id"], [scan.Running("n", "max", "id")], scan.SizedBuckets(rows["id"]))
+    shares = largest.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in shares) < 500
