@@ -59,3 +59,27 @@ def test_windows_without_any_likely_tag_are_skipped_without_loss():
         windows = draw.integers(0, pii.AT, (50, 40)).astype(np.uint8)
         scores = tagger._scores(windows.T)[0].transpose(0, 2, 1)
         assert (tagger.tag(windows)[0] == tagger._best(scores, tagger.weights["next"]).T).mean() > 0.999
+
+
+def test_each_step_reads_two_characters_and_learns_from_both():
+    import numpy as np
+
+    tagger, draw = pii.Tagger(4, seed=3), np.random.default_rng(3)
+    windows, tags = draw.integers(0, pii.AT, (6, 10)), draw.integers(0, 5, (6, 10))
+    states, kept = tagger._read(windows.T, "there")
+    assert len(states) == len(kept) == 5
+    assert tagger._scores(windows.T)[0].shape == (10, 6, 5)
+    slopes = tagger.slopes(windows, tags)[1]
+    for name, weights in tagger.weights.items():
+        way = draw.normal(size=weights.shape)
+        weights += 1e-5 * way
+        above = tagger.slopes(windows, tags)[0]
+        weights -= 2e-5 * way
+        below = tagger.slopes(windows, tags)[0]
+        weights += 1e-5 * way
+        assert abs((above - below) / 2e-5 - (slopes[name] * way).sum()) < 1e-6, name
+
+
+def test_shapes_are_the_same_beside_other_scripts():
+    for text in ("Meet AT 5\n", "at@at.at", "cat at_ (at)", ""):
+        assert pii.shapes(text + "\u00e9")[: len(text)].tolist() == pii.shapes(text + "e")[: len(text)].tolist()
