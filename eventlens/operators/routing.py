@@ -41,9 +41,13 @@ def with_partition(df: DataFrame, name: str = "partition") -> DataFrame:
     return df.withColumn(name, F.spark_partition_id())
 
 
-def by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
-    """Hash-place rows so equal keys (null included) share one of ``n`` partitions."""
-    return df.repartition(n, *keys)
+def by_key(df: DataFrame, n: int, *keys: str, alike: Sequence[str] = ()) -> DataFrame:
+    """Hash-place rows so equal keys (null included) share one of ``n`` partitions.
+
+    Each task sorts its rows by the keys, then by the columns ``alike``, before it
+    sends them. Equal values then lie together, so the shuffled data compresses better.
+    """
+    return df.sortWithinPartitions(*keys, *alike).repartition(n, *keys)
 
 
 def evenly(df: DataFrame, n: int) -> DataFrame:

@@ -103,7 +103,7 @@ PARTITIONS = 8
 
 def repartition_by_key(spark: SparkSession, base: str) -> DataFrame:
     """Clicks hash-placed by user over 8 partitions, with the partition that holds each row."""
-    return R.with_partition(R.by_key(clicks(spark, base), PARTITIONS, "user"))
+    return R.with_partition(R.by_key(clicks(spark, base), PARTITIONS, "user", alike=["url"]))
 
 
 def rebalance(spark: SparkSession, base: str) -> DataFrame:

@@ -63,6 +63,17 @@ def test_rebalance_is_even(spark, sf001):
     assert bot_parts == 8
 
 
+def test_rows_placed_by_key_travel_beside_their_like(spark):
+    from eventlens.operators.routing import by_key
+
+    rows = [(i, None if i % 5 == 4 else f"u{i % 5}", f"/p{i % 3}") for i in range(300)]
+    df = spark.createDataFrame(rows, "click_id long, user string, url string").coalesce(1)
+    parts = by_key(df, 2, "user", alike=["url"]).rdd.glom().collect()
+    assert sorted(tuple(r) for part in parts for r in part) == sorted(rows)
+    runs = sum(1 for part in parts for a, b in zip([None, *part], part) if a is None or a[1:] != b[1:])
+    assert len(parts) == 2 and runs == 15
+
+
 def test_custom_partition_fixture(spark, tmp_path):
     from eventlens.operators.routing import by_rule, with_partition
 
