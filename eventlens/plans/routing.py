@@ -113,8 +113,8 @@ def rebalance(spark: SparkSession, base: str) -> DataFrame:
 
 def custom_partition(spark: SparkSession, base: str) -> DataFrame:
     """Clicks placed in partition click_id mod 3 by a user rule."""
-    placed = R.by_rule(clicks(spark, base), 3, F.pmod(F.col("click_id"), F.lit(3)))
-    return R.with_partition(placed).select("click_id", "user", "url", "ts_ms", "partition")
+    rows = clicks(spark, base).select("click_id", "user", "url", "ts_ms")
+    return R.with_partition(R.by_rule(rows, 3, F.pmod(F.col("click_id"), F.lit(3))))
 
 
 CUSTOM_PARTITION_SQL = """

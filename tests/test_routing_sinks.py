@@ -85,6 +85,22 @@ def test_custom_partition_fixture(spark, tmp_path):
     assert parts == {0: {3, 6}, 1: {1, 4, 7}, 2: {2, 5, 8}}
 
 
+def test_rows_placed_by_rule_travel_packed(spark):
+    from eventlens.operators import routing as R
+
+    df = spark.range(-20_000, 20_000, numPartitions=2).select(
+        F.when(F.col("id") % 7 != 0, F.col("id")).alias("click_id"), F.concat(F.lit("/item?sku="), F.col("id") % 500).alias("url"),
+        F.timestamp_millis(F.col("id") * 977).alias("at"), F.array(F.col("id").cast("int"), F.lit(None)).alias("more"),
+    )
+    got = R.with_partition(R.by_rule(df, 3, F.pmod("click_id", F.lit(3))))
+    assert got.drop("partition").schema == df.schema
+    assert got.drop("partition").exceptAll(df).isEmpty() and got.count() == df.count()
+    assert got.where("partition != pmod(click_id, 3)").isEmpty()
+    rows = df.select("click_id", "url", F.lit(0)).toArrow()
+    packed = list(R._pack(iter(rows.to_batches())))
+    assert sum(b.nbytes for b in packed) < rows.nbytes / 5
+
+
 class FileWriter:
     """Test writer: every write appends one JSON line to a per-task file."""
 
