@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,42 @@ MATCHED = "matched"
 LEFT_ONLY = "left_only"
 RIGHT_ONLY = "right_only"
 
+#: A busy key is joined in blocks of about this many rows of either side.
+BLOCK_ROWS = 1_000
+#: Pairs that one task makes, about.
+TASK_PAIRS = 4_000_000
+
+
+def key_pairs(left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Every pair of a left and a right row with equal ``key``, dealt evenly over the tasks.
+
+    A key's pairs grow with the square of its rows, so a busy key is too much for
+    one task. Its rows are dealt by their hash into blocks on both sides, and each
+    two blocks meet on their own. The number of tasks follows from the number of
+    pairs, as the size of the input says little about it. Only busy keys are
+    broadcast, two at most for every ``block_rows`` rows.
+
+    ``left`` and ``right`` must not share column names other than ``key``.
+    """
+    l, r, l_block, r_block = "__l", "__r", "__l_block", "__r_block"
+    ones = left.select(key, F.lit(1).alias(l), F.lit(0).alias(r)).unionAll(right.select(key, F.lit(0), F.lit(1)))
+    counts = ones.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(l).alias(l), F.sum(r).alias(r))
+    pairs = counts.agg(F.sum(F.col(l).cast("double") * F.col(r))).first()[0] or 0
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / TASK_PAIRS))
+    busy = F.broadcast(counts.where((F.greatest(l, r) > block_rows) & (F.least(l, r) > 0)))
+
+    def blocks(rows: str) -> Column:
+        return F.greatest(F.ceil(F.coalesce(F.col(rows), F.lit(1)) / F.lit(block_rows)), F.lit(1)).cast("int")
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, once for every block of the other."""
+        return df.join(busy, key, "left").select(
+            *df.columns, F.pmod(F.xxhash64(*df.columns), blocks(own)).cast("int").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), blocks(other) - 1)).alias(f"{other}_block"),
+        ).repartition(tasks, key, l_block, r_block)
+
+    return dealt(left, l, r).join(dealt(right, r, l), [key, l_block, r_block]).drop(l_block, r_block)
+
 
 def interval_join(
     left: DataFrame,

@@ -90,9 +90,8 @@ FROM o FULL OUTER JOIN c ON o.user = c.user AND o.ws = c.ws
 def history_join(spark: SparkSession, base: str) -> DataFrame:
     """Every successful login paired with every order event of the same user, over all history.
 
-    The result is every pair per user by definition. Adaptive execution
-    splits a user whose pairs crowd one task (skew-join handling), so a busy
-    account does not serialize the join.
+    The result is every pair per user by definition. A busy account's pairs
+    are dealt over many tasks, so it does not serialize the join.
     """
     logins = tables.logins(spark, base).where(
         (F.col("event_type") == "success") & F.col("user_id").isNotNull()
@@ -101,7 +100,7 @@ def history_join(spark: SparkSession, base: str) -> DataFrame:
         "user_id", "event_id", "order_id", F.col("event_type").alias("order_event_type"),
         F.col("ts_ms").alias("order_ts_ms"),
     )
-    return logins.join(orders, "user_id", "inner").select(
+    return J.key_pairs(logins, orders, "user_id").select(
         "user_id", "login_id", "login_ts_ms", "event_id", "order_id", "order_event_type", "order_ts_ms"
     )
 

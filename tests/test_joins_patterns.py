@@ -33,6 +33,17 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same_multiset(got, want, job.__name__)
 
 
+def test_pairs_of_a_busy_key_are_dealt_over_tasks(spark):
+    rows = [("busy", i) for i in range(300)] + [("rare", 1), ("rare", 1), (None, 2), ("alone", 3)]
+    left = spark.createDataFrame(rows, "user string, a long")
+    right = spark.createDataFrame([r for r in rows if r[0] != "alone"], "user string, b long")
+    got = J.key_pairs(left, right, "user", block_rows=20).withColumn("task", F.spark_partition_id()).collect()
+    want = [(u, a, b) for u, a in rows for v, b in rows if u is not None and u == v != "alone"]
+    assert sorted((r.user, r.a, r.b) for r in got) == sorted(want)
+    tasks = [r.task for r in got if r.user == "busy"]
+    assert max(tasks.count(t) for t in set(tasks)) < len(tasks) / 2
+
+
 def test_interval_join_fixture(spark):
     orders = spark.createDataFrame(
         [("Mary", "o1", 5000), ("Alice", "o2", 5000), ("Bob", "o3", 20000), ("Alice", "o4", 20000), ("Cary", "o5", 51000)],
